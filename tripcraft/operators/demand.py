@@ -148,29 +148,38 @@ def concurrent_trips_peak(trips: DataFrame) -> DataFrame:
     return peaks.where(F.col("peak_trips") > 0).select("day", F.col("peak_trips").cast("bigint"), "peak_at")
 
 
-def daily_demand_forecast(trips: DataFrame, horizon: int = 28, weeks: int = 4) -> DataFrame:
+def daily_demand_forecast(trips: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
     """Forecast the last ``horizon`` days' pickups from the days before them.
 
     The forecast of a test day is the mean of its weekday over the last
-    ``weeks`` weeks before the test period, which damps the noise of any
-    single week. ``naive`` repeats the latest same-weekday count before the
-    test period.
+    ``weeks`` weeks before the test period, scaled by how demand moved over
+    the same stretch one year (364 days) earlier: the mean of the ``horizon``
+    days starting 364 days before the test period over the mean of the
+    ``weeks`` weeks before those. Without a year of history the scale is 1.
+    ``naive`` repeats the latest same-weekday count before the test period.
+    Only days before the test period are used.
     """
     dense = dense_daily_pickups(trips)
     last_day = dense.agg(F.max("pickup")).scalar()
-    framed = dense.withColumn("cutoff", F.date_sub(last_day, horizon - 1))
-    history = framed.where(F.col("pickup") < F.col("cutoff"))
-    test = framed.where(F.col("pickup") >= F.col("cutoff"))
-    recent = history.where(F.col("pickup") >= F.date_sub("cutoff", 7 * weeks)).select(
-        sort_dow("pickup").alias("dow"), "pickup", "trips"
+    cutoff = F.date_sub(last_day, horizon - 1)
+    year_ago = F.date_sub(cutoff, 364)
+    past = F.col("pickup") < cutoff
+    season = dense.agg(
+        F.avg(F.when((F.col("pickup") >= year_ago) & (F.col("pickup") < F.date_add(year_ago, horizon)), F.col("trips"))).alias("after"),
+        F.avg(F.when((F.col("pickup") >= F.date_sub(year_ago, 7 * weeks)) & (F.col("pickup") < year_ago), F.col("trips"))).alias("before"),
     )
-    by_dow = recent.groupBy("dow").agg(
-        F.avg("trips").alias("dow_mean"), F.max_by("trips", "pickup").alias("naive")
+    scale = season.select(
+        F.coalesce(F.try_divide(F.col("after"), F.nullif(F.col("before"), F.lit(0.0))), F.lit(1.0))
+    ).scalar()
+    recent = dense.where(past & (F.col("pickup") >= F.date_sub(cutoff, 7 * weeks))).select(
+        sort_dow("pickup").alias("dow"), "pickup", "trips"
     )
+    by_dow = recent.groupBy("dow").agg(F.avg("trips").alias("dow_mean"), F.max_by("trips", "pickup").alias("naive"))
+    test = dense.where(~past)
     return (
         test.select("pickup", F.col("trips").alias("actual"), sort_dow("pickup").alias("dow"))
         .join(by_dow, "dow", "left")
-        .select("pickup", "actual", F.col("dow_mean").alias("forecast"), F.col("naive").cast("bigint"))
+        .select("pickup", "actual", (F.col("dow_mean") * scale).alias("forecast"), F.col("naive").cast("bigint"))
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcraft.operators import approx, catalog, daily, demand, graph, monthly, quality, zones
+from tripcraft.operators import approx, catalog, daily, demand, graph, models, monthly, quality, zones
 from tripcraft.schema import BASE_SCHEMA, PAGE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
 # Fill day used for the NULL-request variants of the daily summary.
@@ -227,3 +227,18 @@ def manifest_across_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def manifest_diff(spark: SparkSession, root: str) -> DataFrame:
     return catalog.manifest_diff(page_table(spark, root))
+
+
+# Learned models -------------------------------------------------------------
+
+
+def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.trip_duration_model(trip_records(spark, root))
+
+
+def tip_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.tip_propensity_model(trip_records(spark, root))
+
+
+def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.zone_demand_clusters(trip_records(spark, root))

@@ -1,7 +1,9 @@
 """Approximate aggregates and sampling.
 
-Distinct routes use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Greenwald-Khanna summaries (``percentile_approx``). Both are mergeable
+Distinct routes use Apache DataSketches HLL sketches (``hll_sketch_agg``),
+which keep small sets as exact lists of hash coupons and switch to
+HyperLogLog registers only when a set grows; quantiles use Greenwald-Khanna
+summaries (``percentile_approx``). Both are mergeable
 partial aggregates: each task keeps a sketch of bounded size and only
 sketches cross the shuffle, so a day or licence holding a third of all rows
 needs no more memory than any other.
@@ -14,22 +16,28 @@ from pyspark.sql import functions as F
 
 from tripcraft.functions.dates import day_of, month_of, seconds_between
 
-# Relative standard deviation of the HyperLogLog++ sketch: 1% keeps the
-# daily estimate well inside a 5% error bound.
-ROUTE_RSD = 0.01
+# log2 of the HLL sketch size: 2^16 registers give a relative standard
+# error near 0.4%, far inside a 5% bound, in at most 64 KiB per sketch.
+ROUTE_LG_K = 16
 # Greenwald-Khanna accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_routes_daily(trips: DataFrame, rsd: float = ROUTE_RSD) -> DataFrame:
+def route_key(pu: str = "pu_location_id", do: str = "do_location_id") -> F.Column:
+    """One 64-bit value per (pickup zone, drop-off zone) pair; a NULL id is a value of its own."""
+    high = F.coalesce(F.col(pu).cast("long"), F.lit(-1))
+    low = F.coalesce(F.col(do).cast("long"), F.lit(-1)).bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.shiftleft(high, 32).bitwiseOR(low)
+
+
+def approx_distinct_routes_daily(trips: DataFrame, lg_k: int = ROUTE_LG_K) -> DataFrame:
     """Per pickup day: exact trips and approximate distinct (pickup zone, drop-off zone) pairs."""
-    route = F.struct("pu_location_id", "do_location_id")
     return (
         trips.where(F.col("pickup_datetime").isNotNull())
         .groupBy(day_of("pickup_datetime").alias("pickup"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.approx_count_distinct(route, rsd).cast("double").alias("approx_routes"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(route_key(), lg_k)).cast("double").alias("approx_routes"),
         )
     )
 

@@ -175,3 +175,26 @@ def test_validation_quarantine_counts(spark, sf001):
     validated = quality.validate_trips(trip_records(spark, sf001), zone_table(spark, sf001))
     counts = quality.quarantine_counts(validated)
     assert counts.agg({"rows": "sum"}).first()[0] == trip_records(spark, sf001).count()
+
+
+def test_validation_job_writes_both_tables(spark, sf0001, scratch):
+    from tripcraft.plans.trip_reports import trip_records, zone_table
+
+    trips = trip_records(spark, sf0001)
+    counts = archive_jobs.validation_job(
+        trips, zone_table(spark, sf0001), os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine"), os.path.join(scratch, "counts")
+    )
+    clean = spark.read.parquet(os.path.join(scratch, "clean")).count()
+    held = spark.read.parquet(os.path.join(scratch, "quarantine")).count()
+    assert clean + held == trips.count()
+    assert counts.where("reason IS NULL").agg({"rows": "sum"}).first()[0] == clean
+
+
+def test_deduplication_job_reports_removed_copies(spark, sf0001, scratch):
+    from tripcraft.plans.trip_reports import trip_records
+
+    trips = trip_records(spark, sf0001)
+    report = archive_jobs.deduplication_job(trips, os.path.join(scratch, "dedup"), os.path.join(scratch, "removed"))
+    kept = spark.read.parquet(os.path.join(scratch, "dedup"))
+    assert kept.agg({"copies": "sum"}).first()[0] == trips.count()
+    assert report.agg({"removed_copies": "sum"}).first()[0] == trips.count() - kept.count()

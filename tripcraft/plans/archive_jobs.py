@@ -229,3 +229,30 @@ class IncrementalDailySummary:
         new_partials.unpersist()
         self.version = version
         return self.summary()
+
+
+# Quality jobs ----------------------------------------------------------------
+
+
+def validation_job(trips: DataFrame, zones: DataFrame, clean: str, quarantine: str, counts: str) -> DataFrame:
+    """Validate every trip row; write clean rows, quarantined rows with their reason, and counts.
+
+    The validated rows are written once to the quarantine and clean tables
+    from one checkpointed pass, so the rules run once per row. Returns the
+    counts per (source_file, reason), NULL reason counting clean rows.
+    """
+    work_root(trips.sparkSession)
+    validated = quality.validate_trips(trips, zones).checkpoint()
+    validated.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean)
+    validated.where(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("reason").parquet(quarantine)
+    quality.quarantine_counts(validated).write.mode("overwrite").parquet(counts)
+    return trips.sparkSession.read.parquet(counts)
+
+
+def deduplication_job(trips: DataFrame, table: str, report: str) -> DataFrame:
+    """Write one row per distinct trip row with its ``copies``, and the copies removed per source_file."""
+    deduplicated = quality.duplicate_trip_removal(trips)
+    deduplicated.write.mode("overwrite").parquet(table)
+    stored = trips.sparkSession.read.parquet(table)
+    quality.removed_copies_per_file(stored).write.mode("overwrite").parquet(report)
+    return trips.sparkSession.read.parquet(report)

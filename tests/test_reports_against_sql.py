@@ -16,6 +16,11 @@ CASES = {
     "weekday_profile": (R.weekday_profile, daily.WEEKDAY_PROFILE_SQL),
     "borough_weekday_profile": (R.borough_weekday_profile, zones.BOROUGH_WEEKDAY_PROFILE_SQL),
     "missing_days_report": (R.missing_days_report, daily.MISSING_DAYS_REPORT_SQL),
+    "daily_request_counts": (R.daily_request_counts, daily.DAILY_REQUEST_COUNTS_SQL),
+    "daily_pickup_counts": (R.daily_pickup_counts, daily.DAILY_PICKUP_COUNTS_SQL),
+    "daily_pickup_miles": (R.daily_pickup_miles, daily.DAILY_PICKUP_MILES_SQL),
+    "daily_summary_joined": (R.daily_summary_joined, daily.DAILY_TRIP_SUMMARY_SQL),
+    "request_null_totals": (R.request_null_totals, quality.REQUEST_NULL_TOTALS_SQL),
     "request_null_audit": (R.request_null_audit, quality.REQUEST_NULL_AUDIT_SQL),
     "null_audit_all_columns": (R.null_audit_all_columns, quality.NULL_AUDIT_ALL_COLUMNS_SQL),
     "file_row_counts": (R.file_row_counts, quality.FILE_ROW_COUNTS_SQL),

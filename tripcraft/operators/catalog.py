@@ -158,6 +158,12 @@ def file_year_of(name) -> F.Column:
     return F.nullif(F.regexp_extract(name, r"^[^_]*_[^_]*_([0-9]{4})-", 1), F.lit("")).cast("int")
 
 
+def page_links(pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
+    """Every anchor of every page: ``page_id, section_year, doc_pos, title, href, url``; repeats kept."""
+    e = elements if elements is not None else page_elements(pages)
+    return e.where(F.col("kind") == "anchor").select("page_id", "section_year", "doc_pos", "title", "href", "url")
+
+
 def year_sections(pages: DataFrame, lo: int = 2019, hi: int = 2023, elements: DataFrame | None = None) -> DataFrame:
     """Year sections of each page within ``lo..hi``: ``page_id, section_year, section_pos``."""
     e = elements if elements is not None else page_elements(pages)
@@ -208,8 +214,7 @@ def catalog_page_audit(pages: DataFrame, title: str = TRIP_TITLE) -> DataFrame:
     """Per page: year sections, trip links, broken trip links, trip links outside sections, cut-off flag."""
     e = page_elements(pages)
     trip = (F.col("kind") == "anchor") & (F.col("title") == F.lit(title))
-    name = file_name_of(F.trim(F.col("href")))
-    bad = F.col("href").isNull() | file_year_of(name).isNull()
+    bad = F.col("href").isNull() | file_year_of(file_name_of(F.col("url"))).isNull()
     counts = e.groupBy("page_id").agg(
         F.count_if(F.col("kind") == "section").alias("sections"),
         F.count_if(trip & F.col("section_year").isNotNull()).alias("trip_links"),

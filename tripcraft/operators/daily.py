@@ -265,3 +265,20 @@ SELECT cal.d AS day, coalesce(p.c, 0) AS trip_count, coalesce(r.c, 0) AS request
 FROM cal LEFT JOIN p USING (d) LEFT JOIN r USING (d) LEFT JOIN o USING (d)
 WHERE coalesce(p.c, 0) = 0 OR coalesce(r.c, 0) = 0 OR coalesce(o.c, 0) = 0
 """
+
+# Reference SQL for the day counts: every request day with the NULL times as
+# one group, pickup days without it, and the pickup-day distance means.
+DAILY_REQUEST_COUNTS_SQL = """
+SELECT CAST(request_datetime AS DATE) AS pickup, count(*) AS request_count FROM trip_records GROUP BY 1
+"""
+
+DAILY_PICKUP_COUNTS_SQL = """
+SELECT CAST(pickup_datetime AS DATE) AS pickup, count(*) AS trip_count FROM trip_records
+WHERE pickup_datetime IS NOT NULL GROUP BY 1
+"""
+
+DAILY_PICKUP_MILES_SQL = """
+SELECT CAST(pickup_datetime AS DATE) AS pickup, count(pickup_datetime) AS pickup_total,
+       avg(trip_miles) AS average_miles
+FROM trip_records GROUP BY 1
+"""

@@ -251,3 +251,10 @@ SELECT upper(trim(t.dispatching_base_num)) AS base_num, count(*) AS trips,
 FROM trip_records t LEFT JOIN dispatch_bases b ON b.base_num = upper(trim(t.dispatching_base_num))
 GROUP BY 1
 """
+
+REQUEST_NULL_TOTALS_SQL = """
+SELECT 'request_datetime' AS column_name, count(*) AS total_rows, count(*) - count(request_datetime) AS null_rows,
+       count(request_datetime) AS non_null_rows,
+       count(DISTINCT CAST(request_datetime AS DATE)) + max(CASE WHEN request_datetime IS NULL THEN 1 ELSE 0 END) AS distinct_days
+FROM trip_records
+"""

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.functions.dates import file_month
-from tripcraft.operators import daily, quality
+from tripcraft.operators import catalog, daily, quality
 from tripcraft.schema import FILE_SCHEMA, TRIP_COLUMNS
 from tripcraft.session import work_root
 from tripcraft.sources.archive import list_parquet_files, read_first_month, read_years
+from tripcraft.sources.downloads import fetch_files
 from tripcraft.sources.reports import write_csv_report
 
 # Daily reports -------------------------------------------------------------
@@ -231,6 +232,26 @@ class IncrementalDailySummary:
         return self.summary()
 
 
+# Catalogue to archive ------------------------------------------------------
+
+
+def catalog_to_archive(
+    pages: DataFrame,
+    archive_root: str,
+    status_table: str,
+    lo: int = 2019,
+    hi: int = 2023,
+    allowed_schemes: Sequence[str] = ("https", "http"),
+    parallelism: int = 8,
+    timeout_seconds: float = 120.0,
+) -> DataFrame:
+    """From catalogue pages to the archive: take the trip-file links of years
+    ``hi`` down to ``lo`` and fetch each into its year folder, one status row
+    per file."""
+    manifest = catalog.file_manifest(pages, lo, hi)
+    return fetch_files(manifest, archive_root, status_table, allowed_schemes, parallelism, timeout_seconds)
+
+
 # Quality jobs ----------------------------------------------------------------
 
 

@@ -60,6 +60,26 @@ def borough_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     return zones.borough_weekday_profile(trip_records(spark, root), zone_table(spark, root))
 
 
+def daily_request_counts(spark: SparkSession, root: str) -> DataFrame:
+    return daily.daily_counts(trip_records(spark, root), "request_datetime", "request_count", keep_null=True)
+
+
+def daily_pickup_counts(spark: SparkSession, root: str) -> DataFrame:
+    return daily.daily_counts(trip_records(spark, root), "pickup_datetime", "trip_count", keep_null=False)
+
+
+def daily_pickup_miles(spark: SparkSession, root: str) -> DataFrame:
+    return daily.daily_miles(trip_records(spark, root))
+
+
+def daily_summary_joined(spark: SparkSession, root: str) -> DataFrame:
+    return daily.join_daily(trip_records(spark, root))
+
+
+def request_null_totals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.request_null_totals(trip_records(spark, root))
+
+
 def missing_days_report(spark: SparkSession, root: str) -> DataFrame:
     return daily.missing_days(trip_records(spark, root))
 
@@ -217,6 +237,18 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     return catalog.file_manifest(page_table(spark, root))
 
 
+def catalog_page_links(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.page_links(page_table(spark, root))
+
+
+def catalog_year_sections(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.year_sections(page_table(spark, root))
+
+
+def catalog_section_labels(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.section_labels(page_table(spark, root))
+
+
 def catalog_page_audit(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalog_page_audit(page_table(spark, root))
 

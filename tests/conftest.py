@@ -6,15 +6,11 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from ``TEST_DATA_DIR``.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
-
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from pyspark.sql import SparkSession  # noqa: E402
+from pyspark.sql import SparkSession
 
 
 def _data_dir() -> Path:
@@ -51,7 +47,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(_data_dir().parent / "odd") if not (_data_dir() / "odd").exists() else str(_data_dir() / "odd")
+    return str(_data_dir() / "odd")
 
 
 @pytest.fixture()

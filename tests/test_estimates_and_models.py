@@ -158,7 +158,10 @@ def test_forecast_beats_same_weekday_last_week(spark, request, folder):
     got = R.daily_demand_forecast(spark, request.getfixturevalue(folder)).toPandas()
     assert len(got) == 28
     scored = got[got.actual > 0]
-    mape = lambda col: ((scored[col] - scored.actual).abs() / scored.actual).mean()
+
+    def mape(col: str) -> float:
+        return ((scored[col] - scored.actual).abs() / scored.actual).mean()
+
     assert mape("forecast") <= mape("naive")
 
 

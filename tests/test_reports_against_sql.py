@@ -46,6 +46,7 @@ CASES = {
     "top_routes": (R.top_routes, zones.TOP_ROUTES_SQL),
     "tip_rate_by_zone": (R.tip_rate_by_zone, zones.TIP_RATE_BY_ZONE_SQL),
     "hourly_demand_profile": (R.hourly_demand_profile, demand.HOURLY_DEMAND_PROFILE_SQL),
+    "wait_time_daily": (R.wait_time_daily, demand.WAIT_TIME_DAILY_SQL),
     "rolling_7day_trips": (R.rolling_7day_trips, demand.ROLLING_7DAY_TRIPS_SQL),
     "year_over_year_weekday": (R.year_over_year_weekday, demand.YEAR_OVER_YEAR_WEEKDAY_SQL),
     "demand_anomaly_days": (R.demand_anomaly_days, demand.DEMAND_ANOMALY_DAYS_SQL),

@@ -31,6 +31,21 @@ def dense_daily_pickups(trips: DataFrame) -> DataFrame:
     return calendar.join(counts, "pickup", "left").select("pickup", F.coalesce("trips", F.lit(0).cast("bigint")).alias("trips"))
 
 
+def wait_time_daily(trips: DataFrame) -> DataFrame:
+    """Per request day: trips picked up at or after their request, mean and longest wait in seconds."""
+    wait = F.timestamp_diff("MICROSECOND", F.col("request_datetime"), F.col("pickup_datetime")) / 1e6
+    waited = trips.where(
+        F.col("request_datetime").isNotNull()
+        & F.col("pickup_datetime").isNotNull()
+        & (F.col("pickup_datetime") >= F.col("request_datetime"))
+    )
+    return waited.groupBy(day_of("request_datetime").alias("request_day")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(wait).alias("average_wait_seconds"),
+        F.max(F.timestamp_diff("SECOND", F.col("request_datetime"), F.col("pickup_datetime"))).cast("bigint").alias("max_wait_seconds"),
+    )
+
+
 def hourly_demand_profile(trips: DataFrame) -> DataFrame:
     """Trips per (weekday, hour of pickup) over the whole archive."""
     day = day_of("pickup_datetime")
@@ -184,6 +199,15 @@ def daily_demand_forecast(trips: DataFrame, horizon: int = 28, weeks: int = 8) -
 
 
 # Reference SQL (DuckDB) for the calendar reports.
+WAIT_TIME_DAILY_SQL = """
+SELECT CAST(request_datetime AS DATE) AS request_day, count(*) AS trips,
+       avg(epoch(pickup_datetime) - epoch(request_datetime)) AS average_wait_seconds,
+       CAST(max(trunc(epoch(pickup_datetime) - epoch(request_datetime))) AS BIGINT) AS max_wait_seconds
+FROM trip_records
+WHERE request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL AND pickup_datetime >= request_datetime
+GROUP BY 1
+"""
+
 HOURLY_DEMAND_PROFILE_SQL = """
 SELECT dayname(pickup_datetime) AS week, CAST(dayofweek(pickup_datetime) AS INTEGER) AS sort_dow,
        CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips

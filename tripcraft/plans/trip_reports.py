@@ -186,6 +186,10 @@ def tip_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return zones.tip_rate_by_zone(trip_records(spark, root))
 
 
+def wait_time_daily(spark: SparkSession, root: str) -> DataFrame:
+    return demand.wait_time_daily(trip_records(spark, root))
+
+
 def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
     return demand.hourly_demand_profile(trip_records(spark, root))
 

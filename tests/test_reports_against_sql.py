@@ -14,6 +14,7 @@ CASES = {
     "daily_summary_merged_fill": (R.daily_summary_merged_fill, daily.DAILY_SUMMARY_MERGED_FILL_SQL),
     "daily_summary_by_company": (R.daily_summary_by_company, daily.DAILY_SUMMARY_BY_COMPANY_SQL),
     "weekday_profile": (R.weekday_profile, daily.WEEKDAY_PROFILE_SQL),
+    "weekday_profile_by_year": (R.weekday_profile_by_year, daily.WEEKDAY_PROFILE_BY_YEAR_SQL),
     "borough_weekday_profile": (R.borough_weekday_profile, zones.BOROUGH_WEEKDAY_PROFILE_SQL),
     "missing_days_report": (R.missing_days_report, daily.MISSING_DAYS_REPORT_SQL),
     "daily_request_counts": (R.daily_request_counts, daily.DAILY_REQUEST_COUNTS_SQL),

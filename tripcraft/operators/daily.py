@@ -177,6 +177,16 @@ def weekday_profile(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def weekday_profile_by_year(daily_summary_rows: DataFrame) -> DataFrame:
+    """The weekday profile of each pickup year: ``year, week, average_miles, trip_count, sort_dow``.
+
+    A summary day belongs to one year, so this equals the profile of each
+    year's trips taken on its own, the way the charts show one year at a time.
+    """
+    with_year = daily_summary_rows.withColumn("year", F.year("pickup"))
+    return weekday_profile(with_year, by=["year"])
+
+
 # Reference SQL (DuckDB) for the daily summary: three day aggregates and the
 # pickup-day mile means joined on the day, as the original job composed them.
 DAILY_TRIP_SUMMARY_SQL = """
@@ -282,3 +292,11 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup, count(pickup_datetime) AS pickup
        avg(trip_miles) AS average_miles
 FROM trip_records GROUP BY 1
 """
+
+# Reference SQL for the weekday profile of each pickup year.
+WEEKDAY_PROFILE_BY_YEAR_SQL = f"""
+WITH daily AS ({DAILY_TRIP_SUMMARY_SQL.replace('ORDER BY pickup', '')})
+SELECT CAST(year(pickup) AS INTEGER) AS year, week, avg(average_miles) AS average_miles,
+       avg(trip_count) AS trip_count, CAST(dayofweek(pickup) AS INTEGER) AS sort_dow
+FROM daily GROUP BY 1, 2, 5
+"""

@@ -103,9 +103,6 @@ def load_archive_folder(spark: SparkSession, folder: str, table: str) -> DataFra
 
 # Incrementally maintained daily summary ------------------------------------
 
-PARTIAL_COLUMNS = ["day", "trip_count", "request_count", "drop_count", "miles_sum", "miles_n"]
-
-
 def file_partials(trips: DataFrame) -> DataFrame:
     """Per (source_file, day): the three counts and the pickup-mile sum and count."""
     kind = F.col("kind")

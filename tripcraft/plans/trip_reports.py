@@ -56,6 +56,10 @@ def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     return daily.weekday_profile(daily.daily_summary(trip_records(spark, root), order=False))
 
 
+def weekday_profile_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return daily.weekday_profile_by_year(daily.daily_summary(trip_records(spark, root), order=False))
+
+
 def borough_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     return zones.borough_weekday_profile(trip_records(spark, root), zone_table(spark, root))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcraft.functions.dates import day_of, sort_dow, weekday_name
+from tripcraft.session import materialized
 
 PICKUP, REQUEST, DROPOFF, NULL_REQUEST = 0, 1, 2, 3
 
@@ -147,7 +148,8 @@ def join_daily(trips: DataFrame) -> DataFrame:
 
 def missing_days(trips: DataFrame) -> DataFrame:
     """Calendar days, between the first and last day of any trip time, lacking pickups, requests or drop-offs."""
-    counts = daily_event_counts(trips).select("day", "trip_count", "request_count", "drop_count")
+    # One row per day, read twice: materialised so the trips are scanned once.
+    counts = materialized(daily_event_counts(trips).select("day", "trip_count", "request_count", "drop_count"))
     calendar = counts.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
     zero = F.lit(0).cast("bigint")
     full = calendar.join(counts, "day", "left").select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcraft.functions.dates import day_of, sort_dow
+from tripcraft.session import materialized
 
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
@@ -25,10 +26,15 @@ def daily_pickups(trips: DataFrame) -> DataFrame:
 
 
 def dense_daily_pickups(trips: DataFrame) -> DataFrame:
-    """Pickups per date for every date from the first to the last pickup date, 0 when none."""
-    counts = daily_pickups(trips)
+    """Pickups per date for every date from the first to the last pickup date, 0 when none.
+
+    The per-day counts are materialised once (one row per day), so the
+    calendar bounds and every later use read them, not the trips.
+    """
+    counts = materialized(daily_pickups(trips))
     calendar = counts.agg(F.explode(F.sequence(F.min("pickup"), F.max("pickup"))).alias("pickup"))
-    return calendar.join(counts, "pickup", "left").select("pickup", F.coalesce("trips", F.lit(0).cast("bigint")).alias("trips"))
+    dense = calendar.join(counts, "pickup", "left").select("pickup", F.coalesce("trips", F.lit(0).cast("bigint")).alias("trips"))
+    return materialized(dense)
 
 
 def wait_time_daily(trips: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def rolling_7day_trips(trips: DataFrame) -> DataFrame:
 
 def year_over_year_weekday(trips: DataFrame, lag_days: int = 364) -> DataFrame:
     """Each day's pickups against the same weekday ``lag_days`` earlier."""
-    counts = daily_pickups(trips)
+    counts = materialized(daily_pickups(trips))
     prior = counts.select(F.date_add("pickup", lag_days).alias("pickup"), F.col("trips").alias("prior_trips"))
     return counts.join(prior, "pickup", "left").select(
         "pickup", "trips", "prior_trips", (F.col("trips") / F.col("prior_trips") - 1).alias("change")
@@ -141,7 +147,8 @@ def concurrent_trips_peak(trips: DataFrame) -> DataFrame:
             )
         )
     )
-    per_instant = edges.groupBy("t").agg(F.sum("delta").alias("delta"))
+    # One row per distinct instant, read by three later steps.
+    per_instant = materialized(edges.groupBy("t").agg(F.sum("delta").alias("delta")))
     day_net = per_instant.groupBy(F.to_date("t").alias("day")).agg(F.sum("delta").alias("net"))
     calendar = day_net.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
     days = calendar.join(day_net, "day", "left").select("day", F.coalesce("net", F.lit(0)).alias("net"))

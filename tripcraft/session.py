@@ -54,3 +54,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from a reliable checkpoint in the shared folder.
+
+    Used for small derived tables (one row per day or per instant) that a
+    report reads several times: without it Catalyst re-derives each use
+    from the trip scan, so the trips would be read once per use.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

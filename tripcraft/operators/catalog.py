@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcraft.session import materialized
+
 # The anchor title that marks a high-volume for-hire trip file.
 TRIP_TITLE = "High Volume For-Hire Vehicle Trip Records"
 # The class string that marks a section heading.
@@ -250,7 +252,8 @@ def manifest_diff(pages: DataFrame, lo: int = 2019, hi: int = 2023) -> DataFrame
     # One window per catalogue URL, as long as its number of snapshots.
     previous = F.lag("page_id").over(Window.partitionBy("url").orderBy("fetched_at", "page_id"))
     pairs = fetched.select("url", "page_id", previous.alias("previous_page_id")).where(F.col("previous_page_id").isNotNull())
-    names = file_manifest(pages, lo, hi).where(F.col("error").isNull()).select("page_id", "file_name").distinct()
+    # File names per page, read twice: parsed once.
+    names = materialized(file_manifest(pages, lo, hi).where(F.col("error").isNull()).select("page_id", "file_name").distinct())
     current = pairs.join(names, "page_id")
     earlier = pairs.join(names.withColumnRenamed("page_id", "previous_page_id"), "previous_page_id")
     added = current.join(earlier, ["page_id", "file_name"], "left_anti").withColumn("change", F.lit("added"))

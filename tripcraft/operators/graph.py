@@ -13,18 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.session import BROADCAST_ROW_LIMIT, work_root
+from tripcraft.session import BROADCAST_ROW_LIMIT, materialized
 
 
-def zone_flow_edges(trips: DataFrame) -> DataFrame:
-    """Weighted edges ``src, dst, w`` between distinct zones."""
-    return (
-        trips.where(F.col("pu_location_id") != F.col("do_location_id"))
-        .groupBy(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+def zone_pairs(trips: DataFrame) -> DataFrame:
+    """Trips per (pickup zone, drop-off zone) pair: ``src, dst, w``, self-trips included."""
+    return trips.groupBy(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst")).agg(
+        F.count(F.lit(1)).cast("double").alias("w")
     )
 
 
+def zone_flow_edges(pairs: DataFrame) -> DataFrame:
+    """Weighted edges ``src, dst, w`` between distinct zones."""
+    return pairs.where(F.col("src") != F.col("dst"))
+
+
 def zone_flow_pagerank(
     trips: DataFrame,
     damping: float = 0.85,
@@ -37,20 +40,18 @@ def zone_flow_pagerank(
     Dangling nodes (no out-edges) spread their rank evenly over all nodes.
     Iterates until the largest change of a rank falls below ``tolerance``.
     """
-    work_root(trips.sparkSession)
-    nodes = (
-        trips.select(F.inline(F.array(F.struct(F.col("pu_location_id").alias("id")), F.struct(F.col("do_location_id").alias("id")))))
+    # The trips are read once, into the (zone x zone) pair counts.
+    pairs = materialized(zone_pairs(trips))
+    nodes = materialized(
+        pairs.select(F.inline(F.array(F.struct(F.col("src").alias("id")), F.struct(F.col("dst").alias("id")))))
         .where(F.col("id").isNotNull())
         .distinct()
-        .checkpoint()
     )
     n = nodes.count()
-    edges = zone_flow_edges(trips)
+    edges = zone_flow_edges(pairs)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     # Transition probabilities, fixed across iterations.
-    transitions = (
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    )
+    transitions = materialized(edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
     teleport = (1.0 - damping) / n
     # The rank table has one row per node and n was just counted.

@@ -116,3 +116,37 @@ def test_manifest_on_the_catalogue_table(spark, sf001):
     years = [r.section_year for r in rows]
     assert years == sorted(years, reverse=True)
     assert all((r.error is None) == (r.url is not None and r.file_year is not None) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_audit_agrees_with_a_tag_count(spark, request, folder):
+    """Trip links inside and outside sections add up to the anchors a plain tag scan finds."""
+    import re
+
+    from tripcraft.plans.trip_reports import catalog_page_audit, page_table
+
+    root = request.getfixturevalue(folder)
+    anchor = re.compile(r"<a\s[^>]*>", re.IGNORECASE)
+    titled = re.compile(r"""title\s*=\s*(?:"([^"]*)"|'([^']*)')""", re.IGNORECASE)
+    expected = {}
+    for page in page_table(spark, root).select("page_id", "html").collect():
+        if page.html is None:
+            expected[page.page_id] = 0
+            continue
+        count = 0
+        for tag in anchor.findall(page.html):
+            m = titled.search(tag)
+            if m and (m.group(1) if m.group(1) is not None else m.group(2)) == TITLE:
+                count += 1
+        expected[page.page_id] = count
+    audit = {r.page_id: r.trip_links + r.outside_links for r in catalog_page_audit(spark, root).collect()}
+    assert audit == expected
+
+
+def test_manifest_over_all_years_matches_the_audit(spark, sf001):
+    from tripcraft.plans.trip_reports import page_table
+
+    pages = page_table(spark, sf001)
+    every_year = catalog.file_manifest(pages, 2000, 2099).groupBy("page_id").count().collect()
+    audit = {r.page_id: r.trip_links for r in catalog.catalog_page_audit(pages).collect()}
+    assert {r.page_id: r["count"] for r in every_year} == {k: v for k, v in audit.items() if v}

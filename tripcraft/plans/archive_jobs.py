@@ -145,7 +145,6 @@ class IncrementalDailySummary:
         rows = applied.collect() if applied is not None else []
         self.applied = {(r.source_file, r.length, r.modificationTime) for r in rows}
         self.version = max((r.version for r in rows), default=0)
-        self.has_partials = self._read("partials") is not None
 
     def _read(self, name: str) -> DataFrame | None:
         try:
@@ -179,24 +178,24 @@ class IncrementalDailySummary:
         # The new files do not change during the load, so caching their
         # partials is safe: a lost block is recomputed from the same files.
         new_partials = file_partials(new_rows).persist()
-        touched = new_partials.select("day")
-        if self.has_partials:
-            changed = self.spark.createDataFrame([(r.source_file,) for r in todo], "source_file string")
+        touched = new_partials.select("day").distinct()
+        applied_names = {entry[0] for entry in self.applied}
+        replaced = [r.source_file for r in todo if r.source_file in applied_names]
+        if replaced:
+            changed = self.spark.createDataFrame([(name,) for name in replaced], "source_file string")
             old = self.spark.read.parquet(f"{self.root}/partials").join(changed, "source_file", "left_semi")
-            touched = touched.unionByName(old.select("day"))
-        # Days touched by this version are written before the partials are
-        # replaced, one folder per attempt, so that a resumed load still
-        # revisits days the replaced files covered.
-        pending = f"{self.root}/pending/version={version}"
-        touched.distinct().write.parquet(f"{pending}/attempt={uuid.uuid4().hex}")
-        touched = self.spark.read.parquet(pending).select("day").distinct()
+            # Days touched by this version are written before the partials
+            # are replaced, one folder per attempt, so that a resumed load
+            # still revisits days the replaced files covered.
+            pending = f"{self.root}/pending/version={version}"
+            touched.unionByName(old.select("day")).distinct().write.parquet(f"{pending}/attempt={uuid.uuid4().hex}")
+            touched = self.spark.read.parquet(pending).select("day").distinct()
         (
             new_partials.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file")
             .parquet(f"{self.root}/partials")
         )
-        self.has_partials = True
         partials = self.spark.read.parquet(f"{self.root}/partials")
         recomputed = (
             partials.join(touched, "day", "left_semi")

@@ -198,3 +198,8 @@ def test_deduplication_job_reports_removed_copies(spark, sf0001, scratch):
     kept = spark.read.parquet(os.path.join(scratch, "dedup"))
     assert kept.agg({"copies": "sum"}).first()[0] == trips.count()
     assert report.agg({"removed_copies": "sum"}).first()[0] == trips.count() - kept.count()
+
+
+def test_missing_year_folder_fails_clearly(spark, archive_dir):
+    with pytest.raises(archive.EmptyArchiveError, match="2030"):
+        archive.read_years(spark, archive_dir, [2021, 2030])

@@ -27,7 +27,7 @@ class EmptyArchiveError(FileNotFoundError):
     """A chosen year folder holds no Parquet file."""
 
 
-def list_parquet_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def list_parquet_files(spark: SparkSession, path: str | Sequence[str], recursive: bool = False) -> DataFrame:
     """``path`` and ``file_name`` of every ``*.parquet`` file under ``path`` (contents are not read)."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
     if recursive:
@@ -43,9 +43,31 @@ def _year_paths(root: str, years: Iterable[int | str]) -> list[str]:
     return [f"{root.rstrip('/')}/{y}" for y in years]
 
 
-def _require_files(spark: SparkSession, path: str) -> None:
-    if list_parquet_files(spark, path).limit(1).count() == 0:
-        raise EmptyArchiveError(f"no Parquet file in {path}")
+def _require_files(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Raise ``EmptyArchiveError`` naming every folder that is missing or holds no Parquet file.
+
+    One listing job covers all folders; only the folder names with files
+    come back to the driver.
+    """
+    missing = []
+    present = []
+    for p in paths:
+        try:
+            spark.read.format("binaryFile").load(p).schema
+            present.append(p)
+        except Exception:  # the folder does not exist
+            missing.append(p)
+    if present:
+        found = {
+            r.folder
+            for r in list_parquet_files(spark, present[0] if len(present) == 1 else present)
+            .select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"))
+            .distinct()
+            .collect()
+        }
+        missing += [p for p in present if not any(f.rstrip("/").endswith(p.rstrip("/")) for f in found)]
+    if missing:
+        raise EmptyArchiveError(f"no Parquet file in {', '.join(missing)}")
 
 
 def read_years(
@@ -57,8 +79,7 @@ def read_years(
     rather than silently returning no rows.
     """
     paths = _year_paths(root, years)
-    for p in paths:
-        _require_files(spark, p)
+    _require_files(spark, paths)
     return _with_source(spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(*paths))
 
 

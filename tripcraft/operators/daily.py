@@ -189,8 +189,8 @@ def weekday_profile_by_year(daily_summary_rows: DataFrame) -> DataFrame:
     return weekday_profile(with_year, by=["year"])
 
 
-# Reference SQL (DuckDB) for the daily summary: three day aggregates and the
-# pickup-day mile means joined on the day, as the original job composed them.
+# Reference SQL (DuckDB) for the daily summary: three separate day aggregates
+# and the pickup-day mile means joined on the day.
 DAILY_TRIP_SUMMARY_SQL = """
 WITH p AS (SELECT CAST(pickup_datetime AS DATE) AS d, count(*) AS trip_count,
                   avg(trip_miles) AS average_miles

@@ -33,24 +33,30 @@ def daily_report_job(
     output: str,
     fill_day: str | dt.date | None = None,
     merge_filled: bool = False,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Read the chosen years of the archive, compute the daily summary and write it as one CSV.
 
-    Returns the summary DataFrame (the CSV holds the same rows, ascending by day).
+    Returns the summary DataFrame (the CSV holds the same rows, ascending by
+    day). An existing ``output`` is replaced only with ``overwrite``.
     """
     summary = daily.daily_summary(read_years(spark, root, years), fill_day=fill_day, merge_filled=merge_filled, order=False)
-    write_csv_report(summary, output, order_by=["pickup"])
+    write_csv_report(summary, output, order_by=["pickup"], overwrite=overwrite)
     return summary
 
 
-def weekday_report_job(spark: SparkSession, root: str, years: Sequence[int | str], output: str) -> DataFrame:
+def weekday_report_job(
+    spark: SparkSession, root: str, years: Sequence[int | str], output: str, overwrite: bool = False
+) -> DataFrame:
     """The weekday profile behind both weekday charts, written as CSV in Sunday-to-Saturday order."""
     profile = daily.weekday_profile(daily.daily_summary(read_years(spark, root, years), order=False))
-    write_csv_report(profile, output, order_by=["sort_dow"])
+    write_csv_report(profile, output, order_by=["sort_dow"], overwrite=overwrite)
     return profile
 
 
-def request_null_audit_job(spark: SparkSession, root: str, year: int | str, counts_output: str, totals_output: str) -> tuple[DataFrame, DataFrame]:
+def request_null_audit_job(
+    spark: SparkSession, root: str, year: int | str, counts_output: str, totals_output: str, overwrite: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Audit request times of the first monthly file of a year.
 
     Writes per-day request counts (NULL times as one group) with a 0-based
@@ -59,8 +65,8 @@ def request_null_audit_job(spark: SparkSession, root: str, year: int | str, coun
     first = read_first_month(spark, root, year)
     counts = quality.request_day_counts(first)
     totals = quality.request_null_totals(first)
-    write_csv_report(counts, counts_output, order_by=["row_index"])
-    write_csv_report(totals, totals_output)
+    write_csv_report(counts, counts_output, order_by=["row_index"], overwrite=overwrite)
+    write_csv_report(totals, totals_output, overwrite=overwrite)
     return counts, totals
 
 
@@ -251,7 +257,9 @@ def catalog_to_archive(
 # Quality jobs ----------------------------------------------------------------
 
 
-def validation_job(trips: DataFrame, zones: DataFrame, clean: str, quarantine: str, counts: str) -> DataFrame:
+def validation_job(
+    trips: DataFrame, zones: DataFrame, clean: str, quarantine: str, counts: str, overwrite: bool = False
+) -> DataFrame:
     """Validate every trip row; write clean rows, quarantined rows with their reason, and counts.
 
     The validated rows are written once to the quarantine and clean tables
@@ -259,17 +267,19 @@ def validation_job(trips: DataFrame, zones: DataFrame, clean: str, quarantine: s
     counts per (source_file, reason), NULL reason counting clean rows.
     """
     work_root(trips.sparkSession)
+    mode = "overwrite" if overwrite else "errorifexists"
     validated = quality.validate_trips(trips, zones).checkpoint()
-    validated.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean)
-    validated.where(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("reason").parquet(quarantine)
-    quality.quarantine_counts(validated).write.mode("overwrite").parquet(counts)
+    validated.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(clean)
+    validated.where(F.col("reason").isNotNull()).write.mode(mode).partitionBy("reason").parquet(quarantine)
+    quality.quarantine_counts(validated).write.mode(mode).parquet(counts)
     return trips.sparkSession.read.parquet(counts)
 
 
-def deduplication_job(trips: DataFrame, table: str, report: str) -> DataFrame:
+def deduplication_job(trips: DataFrame, table: str, report: str, overwrite: bool = False) -> DataFrame:
     """Write one row per distinct trip row with its ``copies``, and the copies removed per source_file."""
+    mode = "overwrite" if overwrite else "errorifexists"
     deduplicated = quality.duplicate_trip_removal(trips)
-    deduplicated.write.mode("overwrite").parquet(table)
+    deduplicated.write.mode(mode).parquet(table)
     stored = trips.sparkSession.read.parquet(table)
-    quality.removed_copies_per_file(stored).write.mode("overwrite").parquet(report)
+    quality.removed_copies_per_file(stored).write.mode(mode).parquet(report)
     return trips.sparkSession.read.parquet(report)

@@ -89,5 +89,5 @@ def fetch_files(
     """
     plan = fetch_plan(manifest, root).repartition(parallelism, "target_path")
     statuses = plan.mapInPandas(_fetcher(root, list(allowed_schemes), timeout_seconds), FETCH_SCHEMA)
-    statuses.write.mode("overwrite").parquet(status_table)
+    statuses.write.mode("errorifexists").parquet(status_table)
     return manifest.sparkSession.read.parquet(status_table)

@@ -14,14 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def write_csv_report(df: DataFrame, path: str, order_by: Sequence[str] = (), single_file: bool = True) -> None:
-    """Write ``df`` as CSV with a header, NULL as an empty field, rows in ``order_by`` order."""
+def write_csv_report(
+    df: DataFrame, path: str, order_by: Sequence[str] = (), single_file: bool = True, overwrite: bool = False
+) -> None:
+    """Write ``df`` as CSV with a header, NULL as an empty field, rows in ``order_by`` order.
+
+    An existing ``path`` is an error unless ``overwrite`` is set.
+    """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+    mode = "overwrite" if overwrite else "errorifexists"
+    out.write.mode(mode).option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def with_row_index(df: DataFrame, order_by: Sequence, name: str = "row_index") -> DataFrame:

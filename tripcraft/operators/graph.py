@@ -31,9 +31,9 @@ def zone_flow_edges(pairs: DataFrame) -> DataFrame:
 def zone_flow_pagerank(
     trips: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-12,
     max_iterations: int = 200,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank of every zone used as a pickup or drop-off: ``location_id, rank``.
 

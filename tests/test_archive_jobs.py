@@ -203,3 +203,13 @@ def test_deduplication_job_reports_removed_copies(spark, sf0001, scratch):
 def test_missing_year_folder_fails_clearly(spark, archive_dir):
     with pytest.raises(archive.EmptyArchiveError, match="2030"):
         archive.read_years(spark, archive_dir, [2021, 2030])
+
+
+def test_weekday_report_job_orders_sunday_first(spark, archive_dir, scratch):
+    out = os.path.join(scratch, "weekday")
+    archive_jobs.weekday_report_job(spark, archive_dir, [2021, 2022, 2023], out)
+    csv = pd.read_csv(glob.glob(os.path.join(out, "*.csv"))[0])
+    assert list(csv.columns) == ["week", "average_miles", "trip_count", "sort_dow"]
+    assert list(csv.sort_dow) == sorted(csv.sort_dow) and csv.week.iloc[0] == "Sunday"
+    with pytest.raises(Exception):
+        archive_jobs.weekday_report_job(spark, archive_dir, [2021], out)

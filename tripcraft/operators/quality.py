@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripcraft.functions.dates import day_of, file_month, file_month_start, month_of, seconds_between
 from tripcraft.functions.flags import normalised_base
 from tripcraft.schema import TRIP_COLUMNS
-from tripcraft.session import bounded_broadcast
+from tripcraft.session import BROADCAST_ROW_LIMIT, bounded_broadcast, materialized
 
 AUDITED_COLUMNS = [c for c in TRIP_COLUMNS if c != "source_file"]
 
@@ -140,9 +140,37 @@ def quarantine_counts(validated: DataFrame) -> DataFrame:
     return validated.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def duplicate_trip_removal(trips: DataFrame) -> DataFrame:
-    """One row per distinct trip row (all columns, NULLs equal) with the number of ``copies`` received."""
-    return trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+def duplicate_trip_removal(trips: DataFrame, max_repeated_hashes: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """One row per distinct trip row (all columns, NULLs equal) with the number of ``copies`` received.
+
+    Copies are rare, so whole rows are not shuffled to find them. A first
+    pass counts a 64-bit hash of every row, which shuffles eight bytes per
+    row instead of all columns. Only rows whose hash occurs more than once
+    are grouped by all their columns; every other row is distinct and keeps
+    ``copies = 1`` where it was read. Rows that merely share a hash are
+    still told apart by the grouping, so the result is exact. The set of
+    repeated hashes is broadcast only after a count proves it at most
+    ``max_repeated_hashes``; beyond that every row is grouped by shuffle.
+    """
+    columns = trips.columns
+    row_hash = F.xxhash64(*[F.col(c) for c in columns])
+    repeated = materialized(
+        trips.select(row_hash.alias("_row_hash"))
+        .groupBy("_row_hash")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_row_hash", F.lit(True).alias("_repeated"))
+    )
+    if repeated.limit(max_repeated_hashes + 1).count() > max_repeated_hashes:
+        return trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    tagged = trips.withColumn("_row_hash", row_hash).join(F.broadcast(repeated), "_row_hash", "left")
+    singles = tagged.where(F.col("_repeated").isNull()).select(*columns, F.lit(1).cast("bigint").alias("copies"))
+    grouped = (
+        tagged.where(F.col("_repeated").isNotNull())
+        .groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    return singles.unionByName(grouped)
 
 
 def removed_copies_per_file(deduplicated: DataFrame) -> DataFrame:

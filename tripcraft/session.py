@@ -28,7 +28,11 @@ def work_root(spark: SparkSession) -> str:
     on a cluster the setting is required, since a folder on one machine is
     invisible to the executors of others.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        # Set after the context started: make checkpoint() use it too.
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(

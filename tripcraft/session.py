@@ -69,3 +69,11 @@ def materialized(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path for Python file APIs; other paths unchanged."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        return "/" + rest.lstrip("/")
+    return path

@@ -36,13 +36,17 @@ def _fetcher(root: str, allowed_schemes: Sequence[str], timeout_seconds: float):
     from urllib.parse import urlparse
 
     allowed = {s.lower() for s in allowed_schemes}
-    base = os.path.realpath(root)
+
+    def plain(path: str) -> str:
+        return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+
+    base = os.path.realpath(plain(root))
 
     def fetch_one(target: str, url: str) -> tuple[str, int | None, str | None]:
         scheme = urlparse(url).scheme.lower()
         if scheme not in allowed:
             return "failed", None, f"scheme {scheme or '(none)'} not allowed"
-        real = os.path.realpath(target)
+        real = os.path.realpath(plain(target))
         if os.path.commonpath([base, real]) != base:
             return "failed", None, "target outside the archive root"
         if os.path.exists(real):

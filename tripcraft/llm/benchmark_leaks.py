@@ -46,8 +46,9 @@ class Items:
         self.edits = (edit_share * self.size).astype(np.int64)
         self.needed = np.maximum(self.size + 1 - Q * (self.edits + 1), 1)
         self.band = int(self.edits.max(initial=0)) + 1
+        self.reach = int((self.size + self.edits).max(initial=0))
         # In the densest of the windows that cover an occurrence, at least this many q-grams are shared.
-        self.dense = int(np.ceil(self.needed / np.ceil((self.size + self.edits) / WINDOW)).min(initial=1))
+        self.dense = int(np.ceil(self.needed / np.ceil((self.size + self.edits) / WINDOW)).min(initial=1 << 30))
         grams = [leading_words(x)[: len(x) - Q + 1] for x in self.text]
         item = np.repeat(np.arange(len(grams)), [len(x) for x in grams])
         place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in grams)])
@@ -71,9 +72,14 @@ class Items:
         at, known = maybe[same], known[same]
         if len(at) < self.dense:
             return []
-        # Shared q-grams with enough others within a window of them.
+        # Every occurrence has a dense window; keep what lies no further from one than an occurrence is long.
         run = np.flatnonzero(at[self.dense - 1 :] - at[: len(at) - self.dense + 1] < WINDOW)
-        near = texts.covered(run, self.dense, len(at))
+        dense = at[texts.covered(run, self.dense, len(at))]
+        if not len(dense):
+            return []
+        behind = np.searchsorted(dense, at)
+        gap = np.minimum(np.abs(at - dense[np.minimum(behind, len(dense) - 1)]), np.abs(at - dense[np.maximum(behind - 1, 0)]))
+        near = gap <= self.reach
         at, known = at[near], known[near]
         each = np.repeat(np.arange(len(at)), self.count[known])
         nth = np.arange(len(each)) - np.repeat(np.cumsum(self.count[known]) - self.count[known], self.count[known])

@@ -61,7 +61,7 @@ def suffix_array(text: np.ndarray, words: np.ndarray | None = None, depth: int =
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[text[-1]].append(np.array([n - 1]))
     out = []
-    for byte in np.unique(text):
+    for byte in np.unique(text).tolist():
         # Larger suffixes come first in a bucket: those that a smaller byte follows, then, wave by wave, those behind the same byte.
         wave = np.concatenate([np.zeros(0, np.int64), *waiting[byte]])
         bucket = [wave]

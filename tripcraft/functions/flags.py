@@ -14,5 +14,5 @@ def flag_set(c: str | Column) -> Column:
 
 
 def normalised_base(c: str | Column) -> Column:
-    """Base code without surrounding white space, upper-cased."""
-    return F.upper(F.trim(col_of(c)))
+    """Base code without surrounding white space (tabs and line ends too), upper-cased."""
+    return F.upper(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""))

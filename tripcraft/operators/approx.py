@@ -74,13 +74,13 @@ def approx_trip_duration_quantiles(trips: DataFrame, accuracy: int = QUANTILE_AC
 def stratified_trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample: each input row enters independently with probability ``fraction``.
 
-    The draw hashes the row's file and its position in that file with the
-    seed, so it does not depend on how Spark splits the files into tasks,
+    The draw hashes the name of the row's file and its position in that file
+    with the seed, so it does not depend on the folder or on how Spark splits the files into tasks,
     and repeated copies of a row are drawn independently. Sampling every
     row with the same probability samples each monthly file at that rate.
     Needs no shuffle.
     """
     meta = F.col("_metadata")
-    draw = F.xxhash64(meta.getField("file_path"), meta.getField("row_index"), F.lit(seed))
+    draw = F.xxhash64(meta.getField("file_name"), meta.getField("row_index"), F.lit(seed))
     unit = F.pmod(draw, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return trips.where(unit < fraction).select(*trips.columns)

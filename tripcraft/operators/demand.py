@@ -105,11 +105,13 @@ def demand_anomaly_days(trips: DataFrame, weeks: int = 8, threshold: float = 3.0
     sent = dense.select(
         F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k"), "pickup", "trips"
     ).select(F.expr("date_add(pickup, 7 * k)").alias("pickup"), "trips")
+    exact = F.col("trips").cast("decimal(18,0)")  # squares of large counts don't fit a bigint
     base = sent.groupBy("pickup").agg(
-        F.sum("trips").alias("s"), F.sum(F.col("trips") * F.col("trips")).alias("ss"), F.count(F.lit(1)).alias("n")
+        F.sum("trips").alias("s"), F.sum(exact * exact).cast("decimal(38,0)").alias("ss"), F.count(F.lit(1)).alias("n")
     )
     mean = F.col("s") / weeks
-    sd = F.sqrt((F.col("ss") * weeks - F.col("s") * F.col("s")) / float(weeks * weeks))
+    total = F.col("s").cast("decimal(18,0)")
+    sd = F.sqrt((F.col("ss") * weeks - total * total).cast("double") / float(weeks * weeks))
     scored = (
         dense.join(base, "pickup")
         .where(F.col("pickup") >= F.date_add(first_day, 7 * weeks))

@@ -143,6 +143,25 @@ def test_incremental_summary_equals_a_full_recompute(spark, trips_pd, scratch):
     assert_same(again.load(paths).toPandas(), expected.toPandas(), rel=1e-9)
 
 
+def test_incremental_summary_follows_emptied_and_restored_files(spark, trips_pd, scratch):
+    root, name = os.path.join(scratch, "files"), trips_pd.source_file.min()
+    trips = trips_pd[trips_pd.source_file == name]
+    store = archive_jobs.IncrementalDailySummary(spark, os.path.join(scratch, "store"))
+    for at, (frame, kept) in enumerate([(trips, True), (trips.head(0), False), (trips, True)]):
+        path = _write(root, name, frame)
+        first_version = at != 1
+        os.utime(path, (1_700_000_000 + (not first_version),) * 2)
+        assert bool(store.load([path]).count()) == kept
+
+
+def test_failed_reads_are_not_taken_for_an_empty_store(spark, scratch):
+    os.makedirs(f"{scratch}/store/applied")
+    with open(f"{scratch}/store/applied/part-0.parquet", "w") as f:
+        f.write("damaged")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        archive_jobs.IncrementalDailySummary(spark, f"{scratch}/store")
+
+
 def test_fetch_files_from_file_links(spark, trips_pd, scratch):
     remote = os.path.join(scratch, "remote")
     os.makedirs(remote)

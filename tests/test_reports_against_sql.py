@@ -66,9 +66,8 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(report(spark, odd_dir).toPandas(), duckdb_result(odd_dir, sql))
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_deduplication_paths_agree(spark, odd_dir, limit):
+def test_deduplication_on_odd_rows(spark, odd_dir):
     from tripcraft.operators.quality import duplicate_trip_removal
 
-    got = duplicate_trip_removal(R.trip_records(spark, odd_dir), max_repeated_hashes=limit).toPandas()
+    got = duplicate_trip_removal(R.trip_records(spark, odd_dir)).toPandas()
     assert_same(got, duckdb_result(odd_dir, quality.DUPLICATE_TRIP_REMOVAL_SQL))

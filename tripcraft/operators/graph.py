@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.session import BROADCAST_ROW_LIMIT, materialized
+from tripcraft.session import materialized
 
 
 def zone_pairs(trips: DataFrame) -> DataFrame:
@@ -54,13 +54,10 @@ def zone_flow_pagerank(
     transitions = materialized(edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
     teleport = (1.0 - damping) / n
-    # The rank table has one row per node and n was just counted.
-    small = n <= BROADCAST_ROW_LIMIT
 
     def step(current: DataFrame) -> DataFrame:
-        cur = F.broadcast(current) if small else current
         flow = (
-            transitions.join(cur, transitions.src == cur.id)
+            transitions.join(current, transitions.src == current.id)
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
@@ -85,6 +82,8 @@ def zone_flow_pagerank(
             .agg(F.max(F.abs(F.col("rank") - F.col("old"))))
             .first()[0]
         )
-        if change is not None and change < tolerance:
+        if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     return ranks.select(F.col("id").alias("location_id"), "rank")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tripcraft.functions.dates import day_of, month_of
 from tripcraft.functions.flags import flag_set, normalised_base
 from tripcraft.schema import MONEY_COLUMNS
-from tripcraft.session import bounded_broadcast
 
 
 def _picked_up(trips: DataFrame) -> DataFrame:
@@ -61,13 +60,13 @@ def base_monthly_activity(trips: DataFrame, bases: DataFrame) -> DataFrame:
     counts = _picked_up(trips).groupBy(
         month_of("pickup_datetime").alias("month"), normalised_base("dispatching_base_num").alias("base_num")
     ).agg(F.count(F.lit(1)).alias("trips"))
-    registry = bounded_broadcast(bases.select("base_num", "base_name", "app_company"))
+    registry = (bases.select("base_num", "base_name", "app_company"))
     return counts.join(registry, "base_num", "left").select("month", "base_num", "base_name", "app_company", "trips")
 
 
 def airport_trip_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup month: trips, trips starting or ending in an airport zone, and their share."""
-    airports = bounded_broadcast(
+    airports = (
         zones.where(F.col("service_zone") == "Airports").select("location_id").distinct()
     )
     pu = airports.select(F.col("location_id").alias("pu_airport"))

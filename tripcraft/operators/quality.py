@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tripcraft.functions.dates import day_of, file_month, file_month_start, month_of, seconds_between
 from tripcraft.functions.flags import normalised_base
 from tripcraft.schema import TRIP_COLUMNS
-from tripcraft.session import BROADCAST_ROW_LIMIT, bounded_broadcast, materialized
 
 AUDITED_COLUMNS = [c for c in TRIP_COLUMNS if c != "source_file"]
 
@@ -117,8 +116,8 @@ def validate_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     future_pickup (pickup after its file's month).
     """
     ids = zones.select("location_id").distinct()
-    pu = bounded_broadcast(ids.select(F.col("location_id").alias("_pu_known")))
-    do = bounded_broadcast(ids.select(F.col("location_id").alias("_do_known")))
+    pu = (ids.select(F.col("location_id").alias("_pu_known")))
+    do = (ids.select(F.col("location_id").alias("_do_known")))
     joined = trips.join(pu, F.col("pu_location_id") == F.col("_pu_known"), "left").join(
         do, F.col("do_location_id") == F.col("_do_known"), "left"
     )
@@ -155,7 +154,7 @@ def unknown_base_report(trips: DataFrame, bases: DataFrame) -> DataFrame:
     per_spelling = trips.groupBy(
         normalised_base("dispatching_base_num").alias("base_num"), "dispatching_base_num", "hvfhs_license_num"
     ).agg(F.count(F.lit(1)).alias("trips"))
-    registry = bounded_broadcast(
+    registry = (
         bases.select("base_num", F.col("hvfhs_license_num").alias("registry_licence"), F.lit(True).alias("in_registry"))
     )
     joined = per_spelling.join(registry, "base_num", "left")

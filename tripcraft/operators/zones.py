@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tripcraft.functions.dates import day_of
 from tripcraft.operators.daily import daily_summary, weekday_profile
-from tripcraft.session import bounded_broadcast
 
 
 def _zone_lookup(zones: DataFrame, prefix: str, *cols: str) -> DataFrame:
-    return bounded_broadcast(
+    return (
         zones.select(F.col("location_id").alias(f"{prefix}_id"), *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
     )
 
@@ -28,7 +27,7 @@ def zone_daily_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy(day_of("pickup_datetime").alias("pickup"), "pu_location_id")
         .agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_miles").alias("average_miles"))
     )
-    names = bounded_broadcast(zones.select(F.col("location_id").alias("pu_location_id"), "borough", "zone"))
+    names = (zones.select(F.col("location_id").alias("pu_location_id"), "borough", "zone"))
     return counts.join(names, "pu_location_id", "left").select(
         "pickup", "pu_location_id", "borough", "zone", "trips", "average_miles"
     )
@@ -103,7 +102,7 @@ def unknown_zone_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.struct(F.lit("dropoff").alias("role"), F.col("do_location_id").alias("location_id")),
     )
     counts = trips.select(F.inline(roles)).groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
-    known = bounded_broadcast(zones.select("location_id", "borough", F.lit(True).alias("in_zone_table")))
+    known = (zones.select("location_id", "borough", F.lit(True).alias("in_zone_table")))
     joined = counts.join(known, "location_id", "left")
     unknown = (
         F.col("in_zone_table").isNull()
@@ -117,7 +116,7 @@ def unknown_zone_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def with_pickup_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips with ``borough`` of their pickup zone (NULL when unknown to the zone table)."""
-    lookup = bounded_broadcast(zones.select(F.col("location_id").alias("pu_location_id"), "borough"))
+    lookup = (zones.select(F.col("location_id").alias("pu_location_id"), "borough"))
     return trips.join(lookup, "pu_location_id", "left")
 
 

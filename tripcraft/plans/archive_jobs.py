@@ -12,13 +12,14 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.functions.dates import file_month
 from tripcraft.operators import catalog, daily, quality
 from tripcraft.schema import FILE_SCHEMA, TRIP_COLUMNS
-from tripcraft.session import work_root
+from tripcraft.session import path_missing, work_root
 from tripcraft.sources.archive import list_parquet_files, read_first_month, read_years
 from tripcraft.sources.downloads import fetch_files
 from tripcraft.sources.reports import write_csv_report
@@ -149,13 +150,16 @@ class IncrementalDailySummary:
         applied = self._read("applied")
         # The applied-file log is one row per file version: small metadata.
         rows = applied.collect() if applied is not None else []
-        self.applied = {(r.source_file, r.length, r.modificationTime) for r in rows}
+        # What counts is the version of each file that was applied last.
+        self.applied = {r.source_file: (r.length, r.modificationTime) for r in sorted(rows, key=lambda r: r.version)}
         self.version = max((r.version for r in rows), default=0)
 
     def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{name}")
-        except Exception:  # the folder does not exist yet
+        except AnalysisException as e:
+            if not path_missing(e):
+                raise
             return None
 
     def summary(self) -> DataFrame:
@@ -174,7 +178,7 @@ class IncrementalDailySummary:
             .select("path", F.element_at(F.split("path", "/"), -1).alias("source_file"), "length", "modificationTime")
             .collect()
         )
-        todo = [r for r in listing if (r.source_file, r.length, r.modificationTime) not in self.applied]
+        todo = [r for r in listing if self.applied.get(r.source_file) != (r.length, r.modificationTime)]
         if not todo:
             return self.summary()
         version = self.version + 1
@@ -183,10 +187,11 @@ class IncrementalDailySummary:
         )
         # The new files do not change during the load, so caching their
         # partials is safe: a lost block is recomputed from the same files.
-        new_partials = file_partials(new_rows).persist()
+        # A row without day stands for each file, so that a file without trips clears what it had before.
+        marks = self.spark.createDataFrame([(r.source_file,) for r in todo], "source_file string")
+        new_partials = file_partials(new_rows).unionByName(marks, allowMissingColumns=True).persist()
         touched = new_partials.select("day").distinct()
-        applied_names = {entry[0] for entry in self.applied}
-        replaced = [r.source_file for r in todo if r.source_file in applied_names]
+        replaced = [r.source_file for r in todo if r.source_file in self.applied]
         if replaced:
             changed = self.spark.createDataFrame([(name,) for name in replaced], "source_file string")
             old = self.spark.read.parquet(f"{self.root}/partials").join(changed, "source_file", "left_semi")
@@ -228,7 +233,7 @@ class IncrementalDailySummary:
         self.spark.createDataFrame(
             entries, "source_file string, length bigint, modificationTime timestamp, version int"
         ).write.mode("append").parquet(f"{self.root}/applied")
-        self.applied.update((e[0], e[1], e[2]) for e in entries)
+        self.applied |= {name: (length, changed_at) for name, length, changed_at, _ in entries}
         new_partials.unpersist()
         self.version = version
         return self.summary()
@@ -262,16 +267,16 @@ def validation_job(
 ) -> DataFrame:
     """Validate every trip row; write clean rows, quarantined rows with their reason, and counts.
 
-    The validated rows are written once to the quarantine and clean tables
-    from one checkpointed pass, so the rules run once per row. Returns the
-    counts per (source_file, reason), NULL reason counting clean rows.
+    Returns the counts per (source_file, reason), NULL reason counting clean
+    rows; they are taken from the stored tables.
     """
-    work_root(trips.sparkSession)
     mode = "overwrite" if overwrite else "errorifexists"
-    validated = quality.validate_trips(trips, zones).checkpoint()
+    validated = quality.validate_trips(trips, zones)
     validated.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(clean)
     validated.where(F.col("reason").isNotNull()).write.mode(mode).partitionBy("reason").parquet(quarantine)
-    quality.quarantine_counts(validated).write.mode(mode).parquet(counts)
+    read = trips.sparkSession.read
+    stored = read.parquet(clean).select("source_file", F.lit(None).cast("string").alias("reason")).union(read.schema("source_file string, reason string").parquet(quarantine))
+    quality.quarantine_counts(stored).write.mode(mode).parquet(counts)
     return trips.sparkSession.read.parquet(counts)
 
 

@@ -1,5 +1,4 @@
-"""Session-level helpers: shared work folders, size-checked broadcasts and
-table loading.
+"""Session-level helpers: shared work folders and materialised tables.
 
 Jobs that materialise intermediate tables or stream state write under the
 folder the cluster names in ``spark.checkpoint.dir``; that folder must be
@@ -12,12 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables (zones, bases) are broadcast only when a count proves them
-# at most this many rows; larger inputs fall back to a shuffled join.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -48,16 +43,9 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when a count proves it holds at most ``max_rows`` rows.
-
-    ``limit(max_rows + 1).count()`` stops reading as soon as the bound is
-    exceeded, so the check is cheap even when the table turns out large. A
-    table over the bound is returned as it is and joins by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there yet, and not for another reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def materialized(df: DataFrame) -> DataFrame:

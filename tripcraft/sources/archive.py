@@ -16,11 +16,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcraft.schema import FILE_SCHEMA, TRIP_SCHEMA
+from tripcraft.session import path_missing
 
 
 class EmptyArchiveError(FileNotFoundError):
@@ -55,7 +57,9 @@ def _require_files(spark: SparkSession, paths: Sequence[str]) -> None:
         try:
             spark.read.format("binaryFile").load(p).schema
             present.append(p)
-        except Exception:  # the folder does not exist
+        except AnalysisException as e:
+            if not path_missing(e):
+                raise
             missing.append(p)
     if present:
         found = {

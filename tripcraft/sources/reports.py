@@ -22,10 +22,10 @@ def write_csv_report(
     An existing ``path`` is an error unless ``overwrite`` is set.
     """
     out = df
-    if order_by:
-        out = out.orderBy(*order_by)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1).sortWithinPartitions(*order_by) if order_by else out.coalesce(1)
+    elif order_by:
+        out = out.orderBy(*order_by)
     mode = "overwrite" if overwrite else "errorifexists"
     out.write.mode(mode).option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
 

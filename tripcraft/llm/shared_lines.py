@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcraft.session import materialized
+
 LEAST_SITES = 10
 SKETCH_BITS = 10
 MARGIN = 0.15  # over four times the standard error of a sketch of that size
@@ -22,7 +24,7 @@ MARGIN = 0.15  # over four times the standard error of a sketch of that size
 
 def _key(line: Column) -> Column:
     """What stands for a line; white space around it doesn't count, and blank lines have none."""
-    line = F.regexp_replace(line, r"^\s+|\s+$", "")
+    line = F.btrim(line, F.lit(" \t\x0b\f\r"))
     return F.when(line != "", F.xxhash64(line))
 
 
@@ -32,9 +34,8 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     return docs.select("doc_id", F.col(site).alias("site"), F.explode(keys).alias("key")).where("key is not null")
 
 
-def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES, site: str = "source") -> DataFrame:
+def shared_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """``key`` and ``keeper`` (the smallest ``doc_id``) of each line that stands on at least ``least_sites`` sites; a null site doesn't count."""
-    lines = _lines(docs, site)
     often = lines.groupBy("key").agg(F.count("site").alias("n"), F.min("doc_id").alias("keeper")).where(F.col("n") >= least_sites).drop("n")
     sketched = lines.join(often.select("key"), "key").groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
     low, high = (1 - MARGIN) * least_sites, (1 + MARGIN) * least_sites
@@ -49,9 +50,9 @@ def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES, site: s
     Documents that lose nothing keep their text as it is, null and empty ones
     included. Rows with the same id share a line's fate, and rows without id never keep one.
     """
+    lines = materialized(_lines(docs, site))  # small beside the texts, and read four times
     gone = (
-        _lines(docs, site)
-        .join(shared_lines(docs, least_sites, site), "key")
+        lines.join(shared_lines(lines, least_sites), "key")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")) | F.col("doc_id").isNull())
         .groupBy(F.col("doc_id").alias("id"))
         .agg(F.collect_set("key").alias("keys"))

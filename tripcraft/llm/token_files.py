@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -38,6 +39,7 @@ MAGIC = b"TOKREC"
 MASK_SHIFT = 0xA282EAD8
 END_OF_TEXT = 2
 KEPT_WORDS = 1_000_000
+MARK = "\x01"  # stands between words that are encoded together
 
 LENGTH, CHECK, DOCUMENT = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?q")
 INDEX = np.dtype([("at", "<u8"), ("n_tokens", "<u8")])
@@ -104,12 +106,17 @@ def read_at(folder: str, name: str, places: Iterable[int]) -> Iterator[tuple[int
             yield doc_id if known else None, np.frombuffer(body[DOCUMENT.size : size], kind)
 
 
+def _normalized(text: str) -> str:
+    """Composed characters in lower case, each for itself: a sigma doesn't depend on its place in the word."""
+    return (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower()
+
+
 class WordTokens:
     """Ids of texts under a vocabulary that drops white space: pieces between spaces never influence each other, so each is encoded once and kept."""
 
     def __init__(self, vocabulary_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
         self.tokenizer.no_truncation()
@@ -117,16 +124,39 @@ class WordTokens:
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.kind = np.dtype(f"<u{self.width}")
         self.words: dict[str, bytes] = {"": b""}
+        self.whole = Tokenizer.from_str(vocabulary_json)  # for texts that may name special tokens
+        self.whole.no_truncation()
+        self.whole.no_padding()
+        self.special = [x.content.lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.normalizer = normalizers.Sequence([])  # texts are normalized as a whole, which is much cheaper
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def _add(self, words: list[str]) -> None:
+        """Encode words in one text and cut the result at the marks between them."""
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0].ids, self.kind)
+        cuts = np.flatnonzero(ids == self.mark) if len(words) > 1 else np.zeros(0, np.int64)
+        data = ids.tobytes()
+        starts, ends = [0, *((cuts + 1) * self.width).tolist()], [*(cuts * self.width).tolist(), len(data)]
+        self.words.update(zip(words, map(data.__getitem__, map(slice, starts, ends)), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        split = [x.split(" ") for x in texts]
+        ready = [_normalized(x) for x in texts]
+        named = {i for i, x in enumerate(ready) if any(y in x for y in self.special)}
+        split = [[] if i in named else x.split(" ") for i, x in enumerate(ready)]
         if len(self.words) > KEPT_WORDS:
             self.words = {"": b""}
         new = list({x for words in split for x in words if x not in self.words})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, self.kind).tobytes()
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.kind) for words in split]
+        plain = [x for x in new if MARK not in x]
+        for a in range(0, len(plain), 1000):  # many words in one call cost half as much as one by one
+            self._add(plain[a : a + 1000])
+        for word in new:
+            if MARK in word:
+                self._add([word])
+        found = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.kind) for words in split]
+        for i in named:
+            found[i] = np.array(self.whole.encode(texts[i], add_special_tokens=False).ids, self.kind)
+        return found
 
 
 @cache

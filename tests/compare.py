@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["trip_records", "zones", "dispatch_bases", "download_pages", "trip_messages"]
+TABLES = ["trip_records", "zones", "dispatch_bases", "download_pages", "link_files", "trip_messages"]
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:

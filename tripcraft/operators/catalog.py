@@ -260,3 +260,22 @@ def manifest_diff(pages: DataFrame, lo: int = 2019, hi: int = 2023) -> DataFrame
     removed = earlier.join(current, ["page_id", "file_name"], "left_anti").withColumn("change", F.lit("removed"))
     cols = ["url", "page_id", "previous_page_id", "file_name", "change"]
     return added.select(*cols).unionByName(removed.select(*cols))
+
+
+def archive_gap_report(pages: DataFrame, trips: DataFrame, lo: int = 2019, hi: int = 2023) -> DataFrame:
+    """Monthly files that the catalogue lists against those the archive holds: one row per file name in either."""
+    links = file_manifest(pages, lo, hi).where("error is null").select("page_id", "file_name")
+    listed = (
+        links.join(pages.select("page_id", "fetched_at"), "page_id")
+        .groupBy("file_name")
+        .agg(F.min("fetched_at").alias("first_listed"), F.max("fetched_at").alias("last_listed"), F.lit(True).alias("listed"))
+    )
+    loaded = trips.where("source_file is not null").groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("trip_rows"))
+    return listed.join(loaded, "file_name", "full").select(
+        "file_name",
+        F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.col("trip_rows").isNotNull().alias("loaded"),
+        "first_listed",
+        "last_listed",
+        F.coalesce("trip_rows", F.lit(0)).cast("bigint").alias("trip_rows"),
+    )

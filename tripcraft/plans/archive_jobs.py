@@ -23,6 +23,7 @@ from tripcraft.session import path_missing, work_root
 from tripcraft.sources.archive import list_parquet_files, read_first_month, read_years
 from tripcraft.sources.downloads import fetch_files
 from tripcraft.sources.reports import write_csv_report
+from tripcraft.sources.storage import parquet_footers
 
 # Daily reports -------------------------------------------------------------
 
@@ -81,7 +82,8 @@ def load_monthly_files(spark: SparkSession, files: Sequence[str], table: str) ->
     the months being loaded are replaced (dynamic partition overwrite, which
     commits every partition at once), so loading a file again replaces its
     month, loading the same files twice gives the same table, and a run that
-    stopped half-way is repaired by running it again.
+    stopped half-way is repaired by running it again. A file without rows
+    empties its month.
     """
     parquet = [f for f in files if f.endswith(".parquet")]
     if not parquet:
@@ -99,6 +101,12 @@ def load_monthly_files(spark: SparkSession, files: Sequence[str], table: str) ->
         .partitionBy("file_year", "file_month")
         .parquet(table)
     )
+    # Only months with rows are replaced above. Which files have rows needs no column of them.
+    filled = {r.source_file for r in rows.select("source_file").distinct().collect()}
+    for name in {f.rsplit("/", 1)[-1] for f in parquet} - filled:
+        year, month = name.removesuffix(".parquet").rsplit("_", 1)[-1].split("-")
+        folder = f"{table}/file_year={int(year)}/file_month={int(month)}"
+        loaded.where("false").drop("file_year", "file_month").write.mode("overwrite").parquet(folder)
     return spark.read.parquet(table)
 
 
@@ -251,12 +259,47 @@ def catalog_to_archive(
     allowed_schemes: Sequence[str] = ("https", "http"),
     parallelism: int = 8,
     timeout_seconds: float = 120.0,
+    answers: DataFrame | None = None,
 ) -> DataFrame:
     """From catalogue pages to the archive: take the trip-file links of years
     ``hi`` down to ``lo`` and fetch each into its year folder, one status row
-    per file."""
+    per file. ``answers`` holds what the hosts answered, if a crawler stored it."""
     manifest = catalog.file_manifest(pages, lo, hi)
-    return fetch_files(manifest, archive_root, status_table, allowed_schemes, parallelism, timeout_seconds)
+    return fetch_files(manifest, archive_root, status_table, allowed_schemes, parallelism, timeout_seconds, answers)
+
+
+def catalog_to_report(
+    pages: DataFrame,
+    archive_root: str,
+    status_table: str,
+    failures: str,
+    output: str,
+    answers: DataFrame | None = None,
+    lo: int = 2019,
+    hi: int = 2023,
+) -> DataFrame:
+    """The whole flow: fetch the files that the newest catalogue page lists and report the daily summary over them.
+
+    ``failures`` gets one row (``url``, ``error``) for each file that was not
+    fetched or is no complete Parquet file; such a file adds no trips and
+    doesn't stop the job. The summary is written to ``output`` as one CSV,
+    ascending by day, and returned. Without any usable file it has no rows.
+    """
+    spark = pages.sparkSession
+    newest = pages.where("html is not null").orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)
+    status = catalog_to_archive(newest, archive_root, status_table, lo, hi, answers=answers)
+    root = archive_root.rstrip("/")
+    # One row for each monthly file of a single page.
+    fetched = {f"{root}/{r.target_path}": r.url for r in status.where("status = 'fetched'").select("target_path", "url").collect()}
+    footers = parquet_footers(spark, list(fetched)).select("path", "error").collect() if fetched else []
+    damaged = [(fetched[r.path], r.error) for r in footers if r.error]
+    failed = status.where("status = 'failed'").select("url", "error")
+    failed.union(spark.createDataFrame(damaged, "url string, error string")).write.parquet(failures)
+    usable = [r.path for r in footers if not r.error]
+    trips = spark.read.schema(FILE_SCHEMA).parquet(*usable) if usable else spark.createDataFrame([], FILE_SCHEMA)
+    summary = daily.daily_summary(trips, order=False)
+    write_csv_report(summary, output, order_by=["pickup"])
+    return summary
 
 
 # Quality jobs ----------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Reports over a folder of tables, each callable as ``report(spark, root)``.
 
 ``root`` holds one Parquet table per name (``trip_records``, ``zones``,
-``dispatch_bases``, ``download_pages``, ``trip_messages``). Every function
+``dispatch_bases``, ``download_pages``, ``link_files``, ``trip_messages``). Every function
 reads the tables it needs with the declared schema and returns the report as
 a DataFrame, leaving the action to the caller.
 """
@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcraft.operators import approx, catalog, daily, demand, graph, models, monthly, quality, zones
-from tripcraft.schema import BASE_SCHEMA, PAGE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
+from tripcraft.operators import approx, catalog, daily, demand, graph, models, monthly, pooling, quality, replay, zones
+from tripcraft.plans import archive_jobs
+from tripcraft.schema import ANSWER_SCHEMA, BASE_SCHEMA, PAGE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
+from tripcraft.session import fresh_path
 
 # Fill day used for the NULL-request variants of the daily summary.
 FILL_DAY = "2022-06-15"
@@ -33,6 +35,10 @@ def page_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PAGE_SCHEMA).parquet(f"{root.rstrip('/')}/download_pages.parquet")
 
 
+def answer_table(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(ANSWER_SCHEMA).parquet(f"{root.rstrip('/')}/link_files.parquet")
+
+
 # Daily summary family ------------------------------------------------------
 
 
@@ -282,3 +288,32 @@ def tip_propensity_model(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.zone_demand_clusters(trip_records(spark, root))
+
+
+# Archive and replay ----------------------------------------------------------
+
+
+def archive_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.archive_gap_report(page_table(spark, root), trip_records(spark, root))
+
+
+def pooling_potential(spark: SparkSession, root: str) -> DataFrame:
+    return pooling.pooling_potential(trip_records(spark, root))
+
+
+def archive_to_trip_events(spark: SparkSession, root: str) -> DataFrame:
+    return replay.archive_to_trip_events(trip_records(spark, root))
+
+
+def catalog_archive_download(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every listed file from the stored answers into a fresh archive; one status row per file."""
+    folder = fresh_path(spark, "download")
+    return archive_jobs.catalog_to_archive(page_table(spark, root), f"{folder}/archive", f"{folder}/status", answers=answer_table(spark, root))
+
+
+def catalog_to_trip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch what the newest catalogue page lists and summarise it by day."""
+    folder = fresh_path(spark, "catalog-report")
+    return archive_jobs.catalog_to_report(
+        page_table(spark, root), f"{folder}/archive", f"{folder}/status", f"{folder}/failures", f"{folder}/report", answer_table(spark, root)
+    )

@@ -76,6 +76,15 @@ PAGE_SCHEMA = T.StructType(
     ]
 )
 
+# What hosts answered for the addresses that catalogue pages link to.
+ANSWER_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 ZONE_SCHEMA = T.StructType(
     [
         T.StructField("location_id", T.IntegerType()),

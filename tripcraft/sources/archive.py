@@ -14,8 +14,9 @@ the groups are combined by column name and widened to the declared types.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from tripcraft.schema import FILE_SCHEMA, TRIP_SCHEMA
 from tripcraft.session import path_missing
+from tripcraft.sources.storage import parquet_footers
 
 
 class EmptyArchiveError(FileNotFoundError):
@@ -148,8 +150,12 @@ def can_widen(source: T.DataType, target: T.DataType) -> bool:
 
 
 def file_schemas(spark: SparkSession, files: Sequence[str]) -> dict[str, T.StructType]:
-    """The schema written in each file's footer."""
-    return {f: spark.read.parquet(f).schema for f in files}
+    """The schema written in each file's footer, which tasks read. Raises ``ValueError`` naming a damaged file."""
+    found = {r.path: r for r in parquet_footers(spark, files).collect()}  # a row for each file
+    for r in found.values():
+        if r.error:
+            raise ValueError(f"{r.path}: {r.error}")
+    return {f: T.StructType.fromJson(json.loads(found[f].schema)) for f in files}
 
 
 def union_by_name(
@@ -202,19 +208,29 @@ def union_by_name(
 def schema_drift_report(spark: SparkSession, files: Sequence[str], declared: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Per file and column name in the file or the declared schema: its type in the file and a status.
 
-    Status is ``ok``, ``missing``, ``extra`` or ``type_changed``. Built from
-    the files' footers, one row per (file, column).
+    Status is ``ok``, ``missing``, ``extra`` or ``type_changed``, or
+    ``unreadable`` for a file without a complete footer, which has one row
+    without column. Tasks read the footers and compare them.
     """
-    want = {f.name: f.dataType for f in declared.fields}
-    rows = []
-    for path, schema in file_schemas(spark, files).items():
-        name = path.rstrip("/").split("/")[-1]
-        have = {f.name: f.dataType for f in schema.fields}
-        for col in list(want) + [c for c in have if c not in want]:
-            if col not in have:
-                rows.append((name, col, None, "missing"))
-            elif col not in want:
-                rows.append((name, col, have[col].simpleString(), "extra"))
-            else:
-                rows.append((name, col, have[col].simpleString(), "ok" if have[col] == want[col] else "type_changed"))
-    return spark.createDataFrame(rows, "file_name string, column_name string, data_type string, status string")
+    want = {f.name: f.dataType.simpleString() for f in declared.fields}
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for path, schema in zip(batch["path"], batch["schema"], strict=True):
+                name = path.rstrip("/").split("/")[-1]
+                if schema is None:
+                    rows.append((name, None, None, "unreadable"))
+                    continue
+                have = {f.name: f.dataType.simpleString() for f in T.StructType.fromJson(json.loads(schema)).fields}
+                for column in want | have:
+                    if column not in have:
+                        status = "missing"
+                    elif column not in want:
+                        status = "extra"
+                    else:
+                        status = "ok" if have[column] == want[column] else "type_changed"
+                    rows.append((name, column, have.get(column), status))
+            yield pd.DataFrame(rows, columns=["file_name", "column_name", "data_type", "status"])
+
+    return parquet_footers(spark, files).mapInPandas(compare, "file_name string, column_name string, data_type string, status string")

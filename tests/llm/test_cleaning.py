@@ -74,6 +74,19 @@ def test_leaks_with_edits_are_found(spark):
     assert benchmark_leaks.find_leaks(table(spark, docs), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_short_documents_beside_a_long_item():
+    """Each of many short documents is found, whatever the length of other items; halves in two documents are none."""
+    pick = random.Random(3)
+    text = lambda n: "".join(pick.choices("abcdefghijklmnop", k=n))
+    short = text(120)
+    copies = [short.encode()] * 50 + [short[1:].encode(), b"", short[:60].encode(), short[60:].encode()]
+    for other in (200, 2_500, 20_000):
+        found = benchmark_leaks.Items([(1, short), (2, text(other))]).leaks(copies)
+        assert sorted(found) == [*((i, 1, 0) for i in range(50)), (50, 1, 1)]
+    many_edits = benchmark_leaks.Items([(1, short)], edit_share=0.4).leaks(copies[:51])
+    assert sorted(many_edits) == [*((i, 1, 0) for i in range(50)), (50, 1, 1)]
+
+
 def test_toxicity_of_held_out_documents(spark):
     """Made-up documents: insults, partly disguised, mark the toxic ones."""
     pick = random.Random(3)

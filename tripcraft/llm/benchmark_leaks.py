@@ -5,7 +5,7 @@ n + 1 - q (k + 1) of its substrings of q characters whole (the q-gram lemma).
 So the substrings that a document shares with an item are counted along
 diagonals (place in the document less place in the item), in overlapping bands wide
 enough for k insertions. Only bands with enough of them are aligned, and an
-item counts as found when the alignment needs no more than k edits.
+item counts as found in each document where an alignment needs no more than k edits.
 
 Case and white space don't count. Items go to every task in blocks of bounded
 size; each block is searched for in all documents.
@@ -28,6 +28,7 @@ Q = 8  # as many bytes as one integer holds
 EDIT_SHARE = 0.08
 BLOCK_BYTES = 4 << 20
 WINDOW = 128
+ALIGNED_BYTES = 1 << 20
 
 
 def normalized(text: str | None) -> bytes:
@@ -45,7 +46,7 @@ class Items:
         self.size = np.array([len(x) for _, x in found], np.int64)
         self.edits = (edit_share * self.size).astype(np.int64)
         self.needed = np.maximum(self.size + 1 - Q * (self.edits + 1), 1)
-        self.band = int(self.edits.max(initial=0)) + 1
+        self.band = self.edits + 1
         self.reach = int((self.size + self.edits).max(initial=0))
         # In the densest of the windows that cover an occurrence, at least this many q-grams are shared.
         self.dense = int(np.ceil(self.needed / np.ceil((self.size + self.edits) / WINDOW)).min(initial=1 << 30))
@@ -85,38 +86,44 @@ class Items:
         nth = np.arange(len(each)) - np.repeat(np.cumsum(self.count[known]) - self.count[known], self.count[known])
         entry = self.first[known][each] + nth
         item = self.item[entry]
-        diagonal = at[each] - self.place[entry] + int(self.size.max())
-        band = diagonal // self.band
+        diagonal = at[each] - self.place[entry] + self.reach
+        band = diagonal // self.band[item]
         keys = np.concatenate([item << 40 | band, item << 40 | band - 1])  # a band reaches over the next one's width
         keys, counts = np.unique(keys, return_counts=True)
         item, band = keys >> 40, keys & (1 << 40) - 1
         enough = counts >= self.needed[item]
-        item, begin = item[enough], band[enough] * self.band - int(self.size.max())
+        item, band = item[enough], band[enough]
+        begin = band * self.band[item] - self.reach
         best: dict[tuple[int, int], int] = {}
         for i in np.unique(item):
             own = begin[item == i]
-            for a in range(0, len(own), 2000):
-                for document, edits in self._aligned(data, starts, int(i), own[a : a + 2000]):
-                    if edits <= min(self.edits[i], best.get((document, int(i)), 1 << 30)):
-                        best[document, int(i)] = edits
+            some = max(1, ALIGNED_BYTES // int(self.size[i]))
+            for a in range(0, len(own), some):
+                for document, edits in self._aligned(data, starts, int(i), own[a : a + some]):
+                    best[document, int(i)] = min(edits, best.get((document, int(i)), edits))
         return [(document, self.ids[i], edits) for (document, i), edits in best.items()]
 
     def _aligned(self, data: np.ndarray, starts: np.ndarray, i: int, begin: np.ndarray) -> list[tuple[int, int]]:
-        """Document and least number of edits between item i and any part of the text along each band."""
+        """Every document that holds item i along one of the bands, and the least number of edits there."""
         text, reach = self.text[i], int(self.edits[i])
-        width = 2 * self.band + 2 * reach + 1
+        width = 2 * int(self.band[i]) + 2 * reach + 1
         places = (begin - reach)[:, None] + np.arange(width + len(text))
         inside = (places >= 0) & (places < len(data))
-        region = np.where(inside, data[np.clip(places, 0, len(data) - 1)], 10)  # a line end matches nothing
-        steps = np.arange(width)
+        region = np.where(inside, data[np.clip(places, 0, len(data) - 1)], 10)
+        wall = np.where(region == 10, len(text) + 1, 0)  # no alignment goes on from one document into the next
+        steps = np.cumsum(wall + 1, axis=1)
         cost = np.zeros((len(begin), width), np.int64)  # the item may begin anywhere in the band
         for row, byte in enumerate(text):
-            change = cost + (region[:, row : row + width] != byte)
+            now = slice(row, row + width)
+            change = cost + (region[:, now] != byte) + wall[:, now]
             change[:, :-1] = np.minimum(change[:, :-1], cost[:, 1:] + 1)
-            cost = np.minimum.accumulate(change - steps, axis=1) + steps
-        end = cost.argmin(axis=1)
-        document = np.searchsorted(starts, np.clip(begin - reach + end + len(text) - 1, 0, len(data) - 1), side="right") - 1
-        return list(zip(document.tolist(), cost.min(axis=1).tolist(), strict=True))
+            cost = np.minimum.accumulate(change - steps[:, now], axis=1) + steps[:, now]
+        band, end = np.nonzero(cost <= reach)
+        document = np.searchsorted(starts, begin[band] - reach + end + len(text) - 1, side="right") - 1
+        edits = cost[band, end]
+        by = np.lexsort((edits, document))
+        documents, first = np.unique(document[by], return_index=True)
+        return list(zip(documents.tolist(), edits[by][first].tolist(), strict=True))
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:

@@ -106,3 +106,20 @@ def test_toxicity_of_held_out_documents(spark):
     assert len(held_out) > 100
     assert np.mean([row.predicted == (row.doc_id % 3 == 0) for row in held_out]) > 0.97
     assert all(0 <= row.score <= 1 for row in found)
+
+
+def toxic_texts(spark, texts):
+    """The texts that count as toxic after learning from made-up documents in which plain insults mark the toxic ones."""
+    pick = random.Random(4)
+    words = "the a i you such are garden river walks under green little stones while people talk about weather and music or on more".split()
+    rows = [(i, " ".join([*pick.choices(words, k=30), *([pick.choice(("idiot", "moron", "stupid"))] if i % 3 == 0 else [])])) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    found = toxicity.toxicity(table(spark, [*rows, *enumerate(texts, 1000)]), labels).where("doc_id >= 1000 and predicted = 1").collect()
+    return {texts[row.doc_id - 1000] for row in found}
+
+
+def test_spaced_out_insults_beside_other_words(spark):
+    """Made-up disguises: letters with gaps between, right behind or before other words."""
+    toxic = ["such a m o r o n", "y o u i d i o t", "i s t u p i d", "m  o  r  o  n", "a\ni\nd\ni\no\nt", "y o u  a r e  a  m o r o n !", "a.m.o.r.o.n", "stupid-music!", "you a m o r o n!", "$ t u p i d", '"i d i o t"']
+    clean = ["m o r e m u s i c", "a g r e e n r i v e r", "a i a i a", "m u s i c o r"]
+    assert toxic_texts(spark, [*toxic, *clean]) == set(toxic)

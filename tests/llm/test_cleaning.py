@@ -123,3 +123,9 @@ def test_spaced_out_insults_beside_other_words(spark):
     toxic = ["such a m o r o n", "y o u i d i o t", "i s t u p i d", "m  o  r  o  n", "a\ni\nd\ni\no\nt", "y o u  a r e  a  m o r o n !", "a.m.o.r.o.n", "stupid-music!", "you a m o r o n!", "$ t u p i d", '"i d i o t"']
     clean = ["m o r e m u s i c", "a g r e e n r i v e r", "a i a i a", "m u s i c o r"]
     assert toxic_texts(spark, [*toxic, *clean]) == set(toxic)
+
+
+def test_insults_with_one_letter_more(spark):
+    """Made-up disguises: a letter of the insult stands twice."""
+    toxic = ["a stuupid river", "such a morroon", "Idiiot", "MORRON", "sTtupid"]
+    assert toxic_texts(spark, [*toxic, "green trees", "a little walk"]) == set(toxic)

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from llm.corpus_rows import ODD, WORD, corpus, table
 from tripcraft.llm import benchmark_leaks, quality, shared_lines, toxicity
@@ -129,3 +130,12 @@ def test_insults_with_one_letter_more(spark):
     """Made-up disguises: a letter of the insult stands twice."""
     toxic = ["a stuupid river", "such a morroon", "Idiiot", "MORRON", "sTtupid"]
     assert toxic_texts(spark, [*toxic, "green trees", "a little walk"]) == set(toxic)
+
+
+def test_copies_of_a_text_leave_room_for_others(spark):
+    """Made-up documents: a third are copies of the text with the lowest hash, a third hold an insult."""
+    copied = table(spark, [(i, f"green river {i}") for i in range(3000)]).orderBy(F.xxhash64("text")).first().text
+    rows = [(i, (copied, f"you moron {i}", f"little stones {i}")[i % 3], int(i % 3 == 1)) for i in range(900)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    restorer = toxicity.Restorer(toxicity.letter_costs(toxicity.count_letters(labelled)))
+    assert toxicity.fit_labelled(labelled, restorer, sample_rows=200).get("moron>", 0) > 0

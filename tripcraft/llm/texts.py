@@ -73,11 +73,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """All words of the texts; none crosses from one text into the next."""
+def find_words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> Words:
+    """All words of the texts; none crosses from one text into the next. ``space`` tells which bytes stand between words."""
     if not len(data):
         return Words(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64))
-    solid = ~SPACE[data]
+    solid = ~space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(solid & (edge[:-1] | np.concatenate([[True], ~solid[:-1]])))

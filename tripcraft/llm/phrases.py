@@ -8,14 +8,14 @@ proposed phrases, though it is none itself. If nothing in the border turns out
 frequent, all frequent phrases are known. Otherwise those found are added, and
 further passes count what the new border holds, until a pass adds nothing.
 
-The proposed phrases only decide what is counted. They travel to the tasks as a
-bitmap of fixed size (``SLOTS`` bits), however many there are; two phrases in one
-slot cost a little counting and change no result.
+Phrases are counted by 64-bit prints, and only proposed ones carry their words along. A phrase of the border that turns
+out frequent gets its words from the next pass. The proposed phrases travel to the tasks as a bitmap of fixed size
+(``SLOTS``), however many there are; two phrases in one slot cost a little counting and change no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,7 @@ SAMPLE = 8  # one document in so many is in the sample
 SLOTS = 26  # the bitmap has 2 ** SLOTS bits: 8 MB
 RANK_PARTS = 64
 SLICE_BYTES = 2 << 20
+HELD_ROWS = 1_000_000
 
 #: Characters that end a piece of text; no phrase reaches across them.
 BREAK = np.zeros(256, bool)
@@ -41,29 +42,32 @@ _SPACE[[0x09, 0x20]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-COUNTS = "lang string, words int, phrase string, print long, n long"
+COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("print", pa.int64()), ("n", pa.int64())])
 
 
-@dataclass
-class Known:
-    """Phrases of up to ``words`` words that may be frequent, as a bitmap over their prints."""
-
-    bits: np.ndarray
-    words: int
-
-    def has(self, prints: np.ndarray) -> np.ndarray:
-        slot = prints >> np.uint64(64 - SLOTS)
-        return self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+def _has(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Which prints have their bit set."""
+    slot = prints >> np.uint64(64 - SLOTS)
+    return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _known(counted: DataFrame, words: int) -> Known:
-    """The counted phrases (``print``) of up to ``words`` words."""
+def _bits(counted: DataFrame) -> np.ndarray:
+    """A bitmap of the phrases in ``counted``."""
     slot = F.shiftrightunsigned("print", 64 - SLOTS) + 1
-    rows = counted.where(F.col("words").between(1, words)).groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    rows = counted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bits = np.zeros(1 << SLOTS - 3, np.uint8)
     for bucket, part in rows.toLocalIterator():  # at most 2 ** (SLOTS - 15) rows of 4 KB
         bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
-    return Known(bits, words)
+    return bits
+
+
+@dataclass
+class _Windows:
+    """Phrases of one length: the words that they begin at, their prints, and which of them are proposed."""
+
+    at: np.ndarray
+    prints: np.ndarray
+    proposed: np.ndarray
 
 
 class _Pieces:
@@ -84,21 +88,18 @@ class _Pieces:
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(piece)) + 1, [len(piece)]]) if len(piece) else np.zeros(1, np.int64)
         self.left = np.repeat(cuts[1:], np.diff(cuts)) - np.arange(len(piece))  # words from here to the end of the piece
 
-    def windows(self, longest: int, known: Known | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: where phrases begin whose first and last words but one are known phrases, and their prints."""
+    def windows(self, longest: int, bits: np.ndarray) -> Iterator[_Windows]:
+        """For each length the phrases whose first and last words but one are proposed phrases."""
         at, hashes = np.arange(len(self.hashes)), np.zeros(len(self.hashes), np.uint64)
         inside = np.ones(len(hashes) + 1, bool)
         for k in range(1, longest + 1):
             at = at[(self.left[at] >= k) & inside[at] & (inside[at + 1] if k > 1 else True)]
             hashes[at] = texts.mix(hashes[at]) + self.hashes[at + k - 1]
             prints = texts.mix(hashes[at] ^ self.seeds[at])
-            if known and k <= known.words:
-                inside[:] = False
-                inside[at[known.has(prints)]] = True
-            else:  # nothing is known of this length, so its own parts decide
-                inside[:] = False
-                inside[at] = True
-            yield k, at, prints
+            proposed = _has(bits, prints)
+            inside[:] = False
+            inside[at[proposed]] = True
+            yield _Windows(at, prints, proposed)
 
     def phrases(self, at: np.ndarray, k: int) -> pa.Array:
         """The phrases of k words that begin at these words."""
@@ -107,70 +108,97 @@ class _Pieces:
         places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(self.letters[places]))
 
+    def counted(self, found: _Windows, k: int, langs: pa.Array) -> pa.Table:
+        """How often each phrase occurs; those proposed with language and words."""
+        prints, first, counts = np.unique(found.prints, return_index=True, return_counts=True)
+        named = found.proposed[first]
+        at, which = found.at[first][named], pa.array(np.cumsum(named) - 1, mask=~named)
+        return pa.table([langs.take(pa.array(self.of[at])).take(which), self.phrases(at, k).take(which), prints.view(np.int64), counts], schema=COUNTS)
+
+
+def _merged(parts: Iterable[pa.Table], most: int = HELD_ROWS) -> Iterator[pa.RecordBatch]:
+    """The counts of all parts, with equal phrases added up as far as ``most`` rows at a time allow."""
+    held: list[pa.Table] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) > most:
+            held = [_added(held)]
+            if len(held[0]) > most // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from _added(held).to_batches()
 
-def _count(docs: DataFrame, lengths: range, known: Known | None = None, before: Known | None = None, names: bool = True) -> DataFrame:
-    """How often each phrase stands in ``docs`` (``lang``, ``text``), if its parts are ``known`` and weren't all known ``before``.
 
-    With ``names``, phrases are told apart by their words, else by 64-bit prints alone. A row with 0 words holds the number of all words.
+def _added(parts: list[pa.Table]) -> pa.Table:
+    keys = ["lang", "phrase", "print"]
+    return pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns(COUNTS.names)
+
+
+def _count(docs: DataFrame, lengths: range, bits: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
+    """How often each phrase of these lengths stands in ``docs`` (``lang``, ``text``), if its parts are proposed.
+
+    With the bitmap of an earlier pass, ``before``, only what that pass left out or left unnamed is counted.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             data, offsets = texts.text_bytes(batch.column("text"))
             seeds = batch.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
             for a, b in texts.slices(offsets, SLICE_BYTES):
-                pieces = _Pieces(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], seeds[a:b])
+                own = _Pieces(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], seeds[a:b])
                 langs = batch.column("lang").slice(a, b - a)
-                if 1 in lengths:
-                    sizes = np.bincount(pieces.of, minlength=b - a)
-                    yield _rows(langs, 0, pa.array([""] * (b - a), pa.string()), np.zeros(b - a, np.uint64), sizes)
-                earlier = pieces.windows(lengths.stop - 1, before) if before else None
-                for k, at, prints in pieces.windows(lengths.stop - 1, known):
+                earlier = own.windows(lengths.stop - 1, before) if before is not None else None
+                for k, found in enumerate(own.windows(lengths.stop - 1, bits), 1):
                     if earlier:
-                        fresh = ~np.isin(at, next(earlier)[1], assume_unique=True)
-                        at, prints = at[fresh], prints[fresh]
-                    if k in lengths and len(at):
-                        prints, first, counts = np.unique(prints, return_index=True, return_counts=True)
-                        found = pieces.phrases(at[first], k) if names else pa.nulls(len(first), pa.string())
-                        yield _rows(langs.take(pa.array(pieces.of[at[first]])) if names else pa.nulls(len(first), pa.string()), k, found, prints, counts)
+                        past = next(earlier)
+                        state = np.zeros(len(own.of), np.int8)
+                        state[past.at] = 1 + past.proposed
+                        fresh = state[found.at] < 1 + found.proposed
+                        found = _Windows(found.at[fresh], found.prints[fresh], found.proposed[fresh])
+                    if k in lengths:
+                        yield own.counted(found, k, langs)
+
+    counted = docs.select("lang", F.xxhash64("lang").alias("seed"), "text").mapInArrow(lambda batches: _merged(pieces(batches)), "lang string, phrase string, print long, n long")
+    return counted.groupBy("lang", "phrase", "print").agg(F.sum("n").alias("n"))
 
-    counted = docs.select("lang", F.xxhash64("lang").alias("seed"), "text").mapInArrow(run, COUNTS)
-    return counted.groupBy("lang", "words", "phrase", "print").agg(F.sum("n").alias("n"))
 
+def _count_words(docs: DataFrame) -> DataFrame:
+    """The number of words of each language, repeats included."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = texts.text_bytes(batch.column("text"))
+            sizes = [np.diff(texts.find_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], _SPACE).first) for a, b in texts.slices(offsets, SLICE_BYTES)]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(np.concatenate(sizes))], ["lang", "n"])
 
-def _rows(langs: pa.Array, k: int, phrases: pa.Array, prints: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(counts), k, np.int32)), phrases, pa.array(prints.view(np.int64)), pa.array(counts.astype(np.int64))], ["lang", "words", "phrase", "print", "n"])
+    return docs.select("lang", "text").mapInArrow(run, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _proposed(docs: DataFrame, longest: int, least: int, sample: int) -> Known:
-    """Phrases of the sample that may be frequent in all documents: first words, then phrases of such words."""
-    part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(sample)) == 0)
-    # Of a phrase that occurs `least` times, the sample holds least / sample on average; a third of it is very seldom missed.
-    limit = max(1, least // (3 * sample))
-    words = _known(_count(part, range(1, 2), names=False).where(F.col("n") >= limit), 1)
-    if longest < 3:
-        return words
-    longer = _known(_count(part, range(2, longest), words, names=False).where(F.col("n") >= limit), longest - 1)
-    return Known(words.bits | longer.bits, longest - 1)
+def _proposed(docs: DataFrame, longest: int, least: int, sample: int) -> np.ndarray:
+    """Phrases of the sample that may be frequent in all documents, found length by length."""
+    part = materialized(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(sample)) == 0).select("lang", "text"))
+    # Of a phrase that occurs `least` times, the sample holds least / sample on average, and seldom less than a quarter of that.
+    limit, bits = max(1, least // (4 * sample)), np.zeros(1 << SLOTS - 3, np.uint8)
+    for k in range(1, longest + 1):
+        bits = bits | _bits(_count(part, range(k, k + 1), bits).where(F.col("n") >= limit))
+    return bits
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, sample: int = SAMPLE) -> DataFrame:
     """Every phrase of up to ``longest`` words that stands ``least`` times or more in the texts of a language.
 
-    Returns ``lang``, ``words`` (number of words), ``phrase`` and ``n`` (all occurrences, overlaps included). Each
-    language also has a row with 0 words, whose ``n`` counts all its words. Words are told apart without regard to the
-    case of A-Z. A null language counts as ``und``; null and empty texts hold nothing; repeated rows count each.
+    Returns ``lang``, ``phrase`` and ``n`` (all occurrences, overlaps included). Words are told apart without regard to
+    the case of A-Z. A null language counts as ``und``; null and empty texts hold nothing; repeated rows count each.
     """
     docs = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known, before, found = _proposed(docs, longest, least, sample), None, None
+    bits, before, found = _proposed(docs, longest, least, sample), None, None
     while True:
-        passed = materialized(_count(docs, range(1, longest + 1), known, before).where((F.col("n") >= least) | (F.col("words") == 0)))
-        # Totals come with the first pass; later ones only count phrases that no earlier one did.
-        found = passed if found is None else found.union(passed.where("words > 0"))
-        bits = known.bits | _known(passed, longest - 1).bits
-        if (bits == known.bits).all():
-            return found.drop("print")
-        known, before = Known(bits, longest - 1), known
+        passed = materialized(_count(docs, range(1, longest + 1), bits, before).where(F.col("n") >= least))
+        named, unnamed = passed.where("phrase is not null").drop("print"), passed.where("phrase is null")
+        found = named if found is None else found.union(named)
+        if unnamed.isEmpty():
+            return found
+        bits, before = bits | _bits(unnamed), bits
 
 
 def collocations(docs: DataFrame, most: int = 2000, least: int = LEAST, longest: int = LONGEST, sample: int = SAMPLE) -> DataFrame:
@@ -181,9 +209,8 @@ def collocations(docs: DataFrame, most: int = 2000, least: int = LEAST, longest:
     equal ones. A phrase that only occurs inside one longer phrase is left out. Returns ``lang``, ``rank``, ``phrase``,
     ``a``, ``l``, ``r``, ``n`` and ``score``. See ``frequent_phrases`` for nulls and repeated rows.
     """
-    found = frequent_phrases(docs, least, longest, sample)
-    totals = found.where("words = 0").select("lang", F.col("n").alias("total"))
-    phrases = found.where("words > 0").select("lang", "words", "phrase", "n", F.split("phrase", " ").alias("parts"))
+    totals = _count_words(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")).withColumnRenamed("n", "total")
+    phrases = frequent_phrases(docs, least, longest, sample).withColumn("parts", F.split("phrase", " ")).withColumn("words", F.size("parts"))
     part = lambda start, size: F.array_join(F.slice("parts", start, size), " ")
     longer = phrases.where("words > 2").select("lang", F.explode(F.array(part(1, F.col("words") - 1), part(2, F.col("words") - 1))).alias("phrase"), F.col("n").alias("longer"))
     inside = longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))

@@ -29,10 +29,10 @@ from tripcraft.session import materialized
 LONGEST = 5
 LEAST = 100
 SAMPLE = 8  # one document in so many is in the sample
-SLOTS = 26  # the bitmap has 2 ** SLOTS bits: 8 MB
+SLOTS = 24  # the bitmap has 2 ** SLOTS bits: 2 MB
 RANK_PARTS = 64
-SLICE_BYTES = 2 << 20
-HELD_ROWS = 1_000_000
+SLICE_BYTES = 1 << 20
+HELD_ROWS = 300_000
 
 #: Characters that end a piece of text; no phrase reaches across them.
 BREAK = np.zeros(256, bool)
@@ -131,7 +131,9 @@ def _merged(parts: Iterable[pa.Table], most: int = HELD_ROWS) -> Iterator[pa.Rec
 
 def _added(parts: list[pa.Table]) -> pa.Table:
     keys = ["lang", "phrase", "print"]
-    return pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns(COUNTS.names)
+    added = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns(COUNTS.names)
+    pa.default_memory_pool().release_unused()  # a worker would keep what the grouping took
+    return added
 
 
 def _count(docs: DataFrame, lengths: range, bits: np.ndarray, before: np.ndarray | None = None) -> DataFrame:

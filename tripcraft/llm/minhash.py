@@ -26,7 +26,7 @@ from tripcraft.llm.components import components
 from tripcraft.session import fresh_path, materialized
 
 HASHES, BAND, BITS = 128, 4, 4
-BLOCK_GRAMS = 250_000
+BLOCK_GRAMS = 1_000_000
 PIVOTS = 8
 MARGIN = 5  # standard deviations that an estimate may lie below the threshold
 
@@ -95,19 +95,21 @@ def connecting(labels: np.ndarray, asking: np.ndarray, signatures: np.ndarray, s
     same = num / den * (1 - chance) + chance
     least = num / den - MARGIN * math.sqrt(same * (1 - same) / HASHES) / (1 - chance)
     labels, sizes, links = labels.copy(), np.array([len(x) for x in sets]), []
+    names, codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_inverse=True)
+    codes, own = np.split(codes.astype(np.int32), np.cumsum(sizes)[:-1]), np.zeros(len(names), np.int32)
     for i in np.flatnonzero(asking).tolist():
         others = np.flatnonzero(labels != labels[i])
         others = others[(num * sizes[others] <= den * sizes[i]) & (num * sizes[i] <= den * sizes[others])]
-        joined = {labels[i]}
-        for j in others[estimated(signatures[i], signatures[others]) >= least].tolist():
-            if labels[j] not in joined:
-                place = np.minimum(np.searchsorted(sets[i], sets[j]), sizes[i] - 1)
-                common = int((sets[i][place] == sets[j]).sum())
-                if den * common >= num * (sizes[i] + sizes[j] - common):
-                    joined.add(labels[j])
-                    links.append((i, j))
-        if len(joined) > 1:
-            labels[np.isin(labels, list(joined))] = labels[i]
+        others = others[estimated(signatures[i], signatures[others]) >= least]
+        if not len(others):
+            continue
+        own[codes[i]] = 1
+        common = np.add.reduceat(own[np.concatenate([codes[j] for j in others.tolist()])], np.cumsum(sizes[others]) - sizes[others])
+        own[codes[i]] = 0
+        similar = others[den * common >= num * (sizes[i] + sizes[others] - common)]
+        joined, first = np.unique(labels[similar], return_index=True)
+        links += [(i, j) for j in similar[first].tolist()]
+        labels[np.isin(labels, joined)] = labels[i]
     return links
 
 

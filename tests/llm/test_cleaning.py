@@ -31,6 +31,8 @@ def test_line_rules():
     assert quality.line_fault("buy### now*** cheap%%%") == "punctuation"
     assert quality.line_fault("She said: wait! Then the 3 of them left for Rome, 20% richer.") is None
     assert quality.line_fault("  ") is None
+    assert quality.line_fault("Read our privacy policy") == "boilerplate"
+    assert quality.line_fault("The new law asks every shop to print its privacy policy where customers can read it.") is None
 
 
 def test_documents_keep_their_prose(spark):
@@ -75,6 +77,45 @@ def test_leaks_with_edits_are_found(spark):
     assert benchmark_leaks.find_leaks(table(spark, docs), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def _least_edits(item: bytes, text: bytes) -> int:
+    """Edits between the item and the part of the text closest to it."""
+    places = np.arange(len(text) + 1)
+    cost = np.zeros(len(text) + 1, np.int64)
+    for byte in item:
+        step = np.concatenate([[len(item)], cost[:-1] + (np.frombuffer(text, np.uint8) != byte)])
+        cost = np.minimum.accumulate(np.minimum(step, cost + 1) - places) + places
+    return int(cost.min())
+
+
+def test_items_of_any_length_match_brute_force():
+    """Made-up items of 1 to 100 bytes; texts hold them with as many edits as they may have, or one more."""
+    pick = random.Random(5)
+    text = lambda n: "".join(pick.choices("abcdefgh", k=n))
+    items = [(n, text(n)) for n in range(1, 101)]
+    documents = []
+    for n, item in items * 2:
+        letters = list(item)
+        for at in pick.sample(range(n), min(n, int(0.08 * n) + pick.randint(0, 1))):
+            letters[at] = pick.choice(["", "z", letters[at] + "y"])
+        documents.append((text(pick.randint(0, 30)) + "".join(letters) + text(pick.randint(0, 30))).encode())
+    expected = {(d, n, edits) for d, x in enumerate(documents) for n, item in items if (edits := _least_edits(item.encode(), x)) <= int(0.08 * n)}
+    found = benchmark_leaks.Items(items).leaks(documents)
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_a_sentence_common_to_all_items(monkeypatch):
+    """Few pairs at a time give the same result, also for one document and one item that repeat a piece."""
+    pick = random.Random(6)
+    text = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    common = text(60)
+    items = [(i, text(60) + common + text(60)) for i in range(30)] + [(99, "na" * 100)]
+    documents = [benchmark_leaks.normalized(x) for x in (common, items[3][1], text(300) + items[7][1][:-5] + common * 3, "na" * 300, "", items[29][1])]
+    expected = sorted(benchmark_leaks.Items(items).leaks(documents))
+    assert {(d, i) for d, i, _ in expected} == {(1, 3), (2, 7), (3, 99), (5, 29)}
+    monkeypatch.setattr(benchmark_leaks, "PAIRS", 100)
+    assert sorted(benchmark_leaks.Items(items).leaks(documents)) == expected
+
+
 def test_short_documents_beside_a_long_item():
     """Each of many short documents is found, whatever the length of other items; halves in two documents are none."""
     pick = random.Random(3)

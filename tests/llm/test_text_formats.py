@@ -16,7 +16,7 @@ from llm.corpus_rows import ODD, corpus, table
 from tripcraft.llm import byte_pairs, token_files, warc
 from tripcraft.llm.vocabulary import vocabulary_folder, vocabulary_text
 
-TEXTS = ["", " ", "  two  spaces ", "it's 12,345 o'clock\n\n\tnow", "<|endoftext|> in a text<|endoftext|>", "naïve ﬁ 漢字 🙂🙂", "a b c\x85d\x1ce", "x" * 3000, "ab" * 900 + " end", "don't'll  's", "\r\n mixed \r\n", "a \x01 b\x01c \x01\x01", "<|ENDOFTEXT|> ΟΔΟΣ İstanbul e\u0301 ﬁ Å", "a\u2028b\u00a0c"]
+TEXTS = ["", " ", "  two  spaces ", "it's 12,345 o'clock\n\n\tnow", "<|endoftext|> in a text<|endoftext|>", "naïve ﬁ 漢字 🙂🙂", "a b c\x85d\x1ce", "x" * 3000, "ab" * 900 + " end", "don't'll  's", "\r\n mixed \r\n", "a \x01 b\x01c \x01\x01", "<|ENDOFTEXT|> ΟΔΟΣ İstanbul e\u0301 ﬁ Å", "a\u2028b\u00a0c", "new \u1c89\ua7cb letters"]
 
 
 def _library(name: str) -> Tokenizer:

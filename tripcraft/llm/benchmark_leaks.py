@@ -14,7 +14,9 @@ size; each block is searched for in all documents.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,12 @@ from pyspark.sql import functions as F
 from tripcraft.llm import texts
 from tripcraft.llm.suffixes import leading_words
 
-Q = 8  # as many bytes as one integer holds
+Q = 8  # as many bytes as one integer holds; short items need less
 EDIT_SHARE = 0.08
 BLOCK_BYTES = 4 << 20
 WINDOW = 128
 ALIGNED_BYTES = 1 << 20
+PAIRS = 1_000_000
 
 
 def normalized(text: str | None) -> bytes:
@@ -37,20 +40,35 @@ def normalized(text: str | None) -> bytes:
 
 
 class Items:
-    """Benchmark items with an index of their q-grams."""
+    """Benchmark items, indexed by q-grams short enough for some to survive the edits that an item may have."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
-        found = [(i, x) for i, text in items if len(x := normalized(text)) >= Q]
-        self.ids = [i for i, _ in found]
-        self.text = [np.frombuffer(x, np.uint8) for _, x in found]
-        self.size = np.array([len(x) for _, x in found], np.int64)
+        found: dict[int, list[tuple[int, bytes]]] = defaultdict(list)
+        for i, text in items:
+            if size := len(x := normalized(text)):
+                found[max(1, min(Q, size // (int(edit_share * size) + 1)))].append((i, x))
+        self.parts = [_Index(part, q, edit_share) for q, part in sorted(found.items())]
+
+    def leaks(self, documents: list[bytes]) -> list[tuple[int, int, int]]:
+        """Document number, item id and edits of every item found."""
+        return [x for part in self.parts for x in part.leaks(documents)]
+
+
+class _Index:
+    """Items that share one length of q-grams."""
+
+    def __init__(self, items: list[tuple[int, bytes]], q: int, edit_share: float):
+        self.items, self.q, self.edit_share = items, q, edit_share
+        self.ids = [i for i, _ in items]
+        self.text = [np.frombuffer(x, np.uint8) for _, x in items]
+        self.size = np.array([len(x) for _, x in items], np.int64)
         self.edits = (edit_share * self.size).astype(np.int64)
-        self.needed = np.maximum(self.size + 1 - Q * (self.edits + 1), 1)
+        self.needed = np.maximum(self.size + 1 - q * (self.edits + 1), 1)
         self.band = self.edits + 1
         self.reach = int((self.size + self.edits).max(initial=0))
         # In the densest of the windows that cover an occurrence, at least this many q-grams are shared.
         self.dense = int(np.ceil(self.needed / np.ceil((self.size + self.edits) / WINDOW)).min(initial=1 << 30))
-        grams = [leading_words(x)[: len(x) - Q + 1] for x in self.text]
+        grams = [self._grams(x)[: len(x) - q + 1] for x in self.text]
         item = np.repeat(np.arange(len(grams)), [len(x) for x in grams])
         place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in grams)])
         grams = np.concatenate([np.zeros(0, np.uint64), *grams])
@@ -60,19 +78,30 @@ class Items:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[_slot(self.grams)] = True
 
+    def _grams(self, data: np.ndarray) -> np.ndarray:
+        """The q bytes from each place as one integer."""
+        return leading_words(data) >> np.uint64(8 * (8 - self.q))
+
+    @cached_property
+    def halves(self) -> tuple[_Index, _Index]:
+        half = len(self.items) // 2
+        return _Index(self.items[:half], self.q, self.edit_share), _Index(self.items[half:], self.q, self.edit_share)
+
     def leaks(self, documents: list[bytes]) -> list[tuple[int, int, int]]:
         """Document number, item id and edits of every item found."""
-        if not self.ids:
-            return []
         data = np.frombuffer(b"\n".join(documents) + b"\n", np.uint8)
         starts = np.cumsum([0, *(len(x) + 1 for x in documents)])
-        grams = leading_words(data)
+        grams = self._grams(data)
         maybe = np.flatnonzero(self.maybe[_slot(grams)])
         known = np.minimum(np.searchsorted(self.grams, grams[maybe]), len(self.grams) - 1)
         same = self.grams[known] == grams[maybe]
         at, known = maybe[same], known[same]
         if len(at) < self.dense:
             return []
+        if int(self.size.max()) == self.q and not self.edits.any():  # the items are single q-grams
+            document, known = np.divmod(np.unique((np.searchsorted(starts, at, side="right") - 1) * len(self.grams) + known), len(self.grams))
+            ranges = zip(document.tolist(), self.first[known].tolist(), (self.first + self.count)[known].tolist(), strict=True)
+            return [(i, self.ids[item], 0) for i, a, b in ranges for item in self.item[a:b].tolist()]
         # Every occurrence has a dense window; keep what lies no further from one than an occurrence is long.
         run = np.flatnonzero(at[self.dense - 1 :] - at[: len(at) - self.dense + 1] < WINDOW)
         dense = at[texts.covered(run, self.dense, len(at))]
@@ -82,14 +111,17 @@ class Items:
         gap = np.minimum(np.abs(at - dense[np.minimum(behind, len(dense) - 1)]), np.abs(at - dense[np.maximum(behind - 1, 0)]))
         near = gap <= self.reach
         at, known = at[near], known[near]
-        each = np.repeat(np.arange(len(at)), self.count[known])
-        nth = np.arange(len(each)) - np.repeat(np.cumsum(self.count[known]) - self.count[known], self.count[known])
-        entry = self.first[known][each] + nth
-        item = self.item[entry]
-        diagonal = at[each] - self.place[entry] + self.reach
-        band = diagonal // self.band[item]
-        keys = np.concatenate([item << 40 | band, item << 40 | band - 1])  # a band reaches over the next one's width
-        keys, counts = np.unique(keys, return_counts=True)
+        # A q-gram of many items pairs with all of them, so few documents or items are taken at once where these are many.
+        pairs = np.cumsum(self.count[known])
+        if pairs[-1] > PAIRS and len(documents) > 1:
+            half = len(documents) // 2
+            return self.leaks(documents[:half]) + [(i + half, item, edits) for i, item, edits in self.leaks(documents[half:])]
+        if pairs[-1] > PAIRS and len(self.items) > 1:
+            return [x for part in self.halves for x in part.leaks(documents)]
+        cuts = np.unique(np.searchsorted(pairs, np.arange(PAIRS, pairs[-1], PAIRS)))
+        keys, counts = map(np.concatenate, zip(*map(self._bands, np.split(at, cuts), np.split(known, cuts)), strict=True))
+        keys, which = np.unique(keys, return_inverse=True)
+        counts = np.bincount(which, counts)
         item, band = keys >> 40, keys & (1 << 40) - 1
         enough = counts >= self.needed[item]
         item, band = item[enough], band[enough]
@@ -103,6 +135,15 @@ class Items:
                     best[document, int(i)] = min(edits, best.get((document, int(i)), edits))
         return [(document, self.ids[i], edits) for (document, i), edits in best.items()]
 
+    def _bands(self, at: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Item and band of the q-grams found at these places, in one number, and how many each band has."""
+        each = np.repeat(np.arange(len(at)), self.count[known])
+        nth = np.arange(len(each)) - np.repeat(np.cumsum(self.count[known]) - self.count[known], self.count[known])
+        entry = self.first[known][each] + nth
+        item = self.item[entry]
+        band = (at[each] - self.place[entry] + self.reach) // self.band[item]
+        return np.unique(np.concatenate([item << 40 | band, item << 40 | band - 1]), return_counts=True)  # a band reaches over the next one's width
+
     def _aligned(self, data: np.ndarray, starts: np.ndarray, i: int, begin: np.ndarray) -> list[tuple[int, int]]:
         """Every document that holds item i along one of the bands, and the least number of edits there."""
         text, reach = self.text[i], int(self.edits[i])
@@ -147,8 +188,8 @@ def _found(items: Items, column: pa.Array, size: int = 1000) -> Iterator[tuple[i
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """A row for each document and item found in it: ``doc_id``, ``item_id`` and ``edits``.
 
-    Null and empty texts hold nothing, and items of fewer than 8 bytes are not
-    searched for. Repeated documents are each reported.
+    Null and empty texts hold nothing, and empty items are in nothing. Repeated
+    documents are each reported.
     """
 
     def search(items: Items) -> DataFrame:

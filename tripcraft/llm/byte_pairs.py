@@ -17,13 +17,13 @@ import heapq
 import json
 from collections.abc import Iterator
 from functools import cache
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcraft.llm.vocabulary import byte_letters, vocabulary_folder, vocabulary_text
 
@@ -31,7 +31,8 @@ from tripcraft.llm.vocabulary import byte_letters, vocabulary_folder, vocabulary
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 SHORT_WORD = 256
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 200_000
+ROWS = 500  # texts encoded at a time
 NO_MERGE = 1 << 60
 
 
@@ -137,12 +138,17 @@ def _pairs(vocabulary_json: str) -> BytePairs:
     return BytePairs(vocabulary_json)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, a few at a time."""
+    return (batch.slice(a, ROWS) for batch in batches for a in range(0, len(batch), ROWS))
+
+
 def encode_documents(docs: DataFrame, vocabulary_json: str) -> DataFrame:
     """``doc_id`` and the token ids of every text, in order; a null text has none. Rows keep a null or repeated id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(vocabulary_json)
-        for batch in batches:
+        for batch in _parts(batches):
             found = [pairs.encode(x or "") for x in batch.column("text").to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
@@ -156,7 +162,7 @@ def decode_documents(encoded: DataFrame, vocabulary_json: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(vocabulary_json)
-        for batch in batches:
+        for batch in _parts(batches):
             ids = batch.column("ids")
             flat, offsets = ids.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0))])
             decoded = [pairs.decode(flat[a:b]) for a, b in pairwise(offsets.tolist())]
@@ -166,14 +172,23 @@ def decode_documents(encoded: DataFrame, vocabulary_json: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, vocabulary_json: str) -> DataFrame:
-    """For every document the number of tokens, and digests of its ids and of the text decoded from them."""
-    decoded = decode_documents(encode_documents(docs, vocabulary_json), vocabulary_json)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    """For every document the number of tokens, and digests of its ids and of the text decoded from them.
+
+    A text is encoded and decoded again in one step, so neither ids nor decoded texts leave the task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = _pairs(vocabulary_json)
+        digits = [str(i) for i in range(len(pairs.bytes_of))]
+        for batch in _parts(batches):
+            rows = []
+            for text in batch.column("text"):
+                ids = pairs.encode(text.as_py() or "")
+                listed = ",".join(map(digits.__getitem__, ids.tolist()))
+                rows.append((len(ids), sha256(listed.encode()).hexdigest(), sha256(pairs.decode(ids).encode()).hexdigest()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows, strict=True))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:

@@ -45,6 +45,7 @@ _MENU = re.compile(r"\s[|>»•·/]\s|\s[|>»•·]$")
 class LineRules:
     """Limits of the line rules and of what a document may lose."""
 
+    phrase_share: float = 0.2  # a line with more of its characters in stock phrases is boilerplate; prose may mention one
     symbol_share: float = 0.1  # a line with more marks of SYMBOLS per character is markup or noise
     shout_share: float = 0.2  # a line with more '!' per word is shouting
     menu_share: float = 0.2  # a line with more separators per word is navigation
@@ -58,7 +59,7 @@ def line_fault(line: str, rules: LineRules = LineRules()) -> str | None:
     line = line.strip(BLANK)
     if not line:
         return None
-    if _BOILERPLATE.search(line.lower()):
+    if sum(map(len, _BOILERPLATE.findall(line.lower()))) > rules.phrase_share * len(line):
         return "boilerplate"
     words = line.count(" ") + 1
     if len(_MENU.findall(line)) > rules.menu_share * words:
@@ -137,7 +138,7 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules(), text: str =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in texts.pieces(batches, text):
             at = batch.schema.get_field_index(text)
             found = _verdicts(batch.column(at), rules)
             batch = batch.set_column(at, batch.schema.field(at), pa.array(found["cleaned"], batch.schema.field(at).type))
@@ -154,7 +155,7 @@ def measure_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFr
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in texts.pieces(batches):
             found = _verdicts(batch.column("text"), rules)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(found[k]) for k in (*counts, "base_failed", "kept"))], ["doc_id", *counts, "base_failed", "kept"])
 

@@ -9,10 +9,12 @@ are safe to cut at.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -52,7 +54,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return joined, offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, most: int = 4_000_000) -> list[tuple[int, int]]:
+def slices(offsets: np.ndarray, most: int = 1_000_000) -> list[tuple[int, int]]:
     """Ranges of texts of about ``most`` bytes each, so that work arrays stay small; a longer text stands alone."""
     cuts, n = [0], len(offsets) - 1
     while cuts[-1] < n:
@@ -61,6 +63,13 @@ def slices(offsets: np.ndarray, most: int = 4_000_000) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1], cuts[1:], strict=True))
 
 
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of the batches with about a megabyte of text at a time; a longer text stands alone."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        yield from (batch.slice(a, b - a) for a, b in slices(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])))
+
+
 @dataclass
 class Words:
     """Words of several texts: byte range of each, and the range of words of each text."""

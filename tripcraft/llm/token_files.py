@@ -19,7 +19,9 @@ useful.
 from __future__ import annotations
 
 import os
+import re
 import struct
+import sys
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
@@ -38,7 +40,7 @@ from tripcraft.session import fresh_path, materialized
 MAGIC = b"TOKREC"
 MASK_SHIFT = 0xA282EAD8
 END_OF_TEXT = 2
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 MARK = "\x01"  # stands between words that are encoded together
 
 LENGTH, CHECK, DOCUMENT = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?q")
@@ -106,6 +108,14 @@ def read_at(folder: str, name: str, places: Iterable[int]) -> Iterator[tuple[int
             yield doc_id if known else None, np.frombuffer(body[DOCUMENT.size : size], kind)
 
 
+@cache
+def _unassigned() -> re.Pattern[str]:
+    """Characters that Python's Unicode tables don't know yet; the tokenizer library may."""
+    unknown = np.array([unicodedata.category(chr(i)) == "Cn" for i in range(sys.maxunicode + 1)])
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], unknown, [0]]))).reshape(-1, 2)
+    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.tolist()) + "]")
+
+
 def _normalized(text: str) -> str:
     """Composed characters in lower case, each for itself: a sigma doesn't depend on its place in the word."""
     return (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower()
@@ -141,7 +151,7 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        ready = [_normalized(x) for x in texts]
+        ready = [self.whole.normalizer.normalize_str(x) if not x.isascii() and _unassigned().search(x) else _normalized(x) for x in texts]
         named = {i for i, x in enumerate(ready) if any(y in x for y in self.special)}
         split = [[] if i in named else x.split(" ") for i, x in enumerate(ready)]
         if len(self.words) > KEPT_WORDS:
@@ -195,7 +205,7 @@ def write_documents(docs: DataFrame, folder: str, vocabulary_json: str, end: int
 def read_documents(files: DataFrame, folder: str) -> DataFrame:
     """Every record of the written files: ``doc_id``, ``start`` (tokens of all records before it) and its ``ids`` as 32-bit integers in bytes."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
-    placed = files.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0))).repartition("name")
+    placed = files.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0))).repartition(max(1, files.count()), "name")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (x for batch in batches for x in batch.to_pylist()):

@@ -18,6 +18,7 @@ from tripcraft.plans import archive_jobs
 from tripcraft.plans import trip_reports as R
 from tripcraft.schema import ANSWER_SCHEMA, PAGE_SCHEMA, TRIP_SCHEMA
 from tripcraft.sources.downloads import fetch_files
+from tripcraft.sources.storage import parquet_footers
 
 HOST = "https://files.example"
 
@@ -141,3 +142,17 @@ def test_pooling_matches_sql(spark, sf001, odd_dir):
 def test_names_added_and_removed_between_snapshots(spark, pages):
     found = {(r.page_id, r.file_name[-10:-8], r.change) for r in catalog.manifest_diff(pages).collect()}
     assert found == {(2, m, "added") for m in ("01", "02", "03", "05")} | {(2, "04", "removed")}
+
+
+def test_damaged_footers_are_reported(spark, scratch):
+    """Files are made up: one whole, one with noise for a footer between intact end marks, one cut off, one empty, one that announces too much."""
+    pq.write_table(pa.table({"trip_miles": [1.0]}), f"{scratch}/whole.parquet")
+    whole = open(f"{scratch}/whole.parquet", "rb").read()
+    length = int.from_bytes(whole[-8:-4], "little")
+    made = {"noise": whole[: -8 - length] + b"\xff" * length + whole[-8:], "cut": whole[:-5], "empty": b"", "long": whole[:-8] + b"\xff\xff\xff\x7f" + whole[-4:]}
+    for name, content in made.items():
+        with open(f"{scratch}/{name}.parquet", "wb") as out:
+            out.write(content)
+    found = {r.path[len(scratch) + 1 : -8]: r for r in parquet_footers(spark, [f"{scratch}/{x}.parquet" for x in ("whole", *made)]).collect()}
+    assert found["whole"].error is None and "trip_miles" in found["whole"].schema
+    assert all(found[x].error and found[x].schema is None for x in made)

@@ -79,6 +79,17 @@ def test_relative_links_resolve_against_the_page():
     assert catalog.resolve_href(None, "https://x.example/") is None
 
 
+def test_malformed_links_change_nothing_else(spark, pages):
+    """The links that never close their address are made up; the rest of the page gives its usual manifest."""
+    broken = PAGE.replace("</body>", f'<a href="//[menu">menu</a><a title="{TITLE}" href="//[x/fhvhv_tripdata_2021-02.parquet">outside</a></body>')
+    row = pages.where("page_id = 1").first().asDict() | {"html": broken}
+    page = spark.createDataFrame([row], pages.schema)
+    usual = catalog.file_manifest(pages.where("page_id = 1")).collect()
+    assert catalog.file_manifest(page).collect() == usual and usual
+    assert {r.url for r in catalog.page_links(page).collect() if (r.href or "").startswith("//")} == {None}
+    assert catalog.year_sections(page).count() == 2 and catalog.section_labels(page).count() == 1
+
+
 def test_cut_page_keeps_complete_anchors(pages):
     rows = catalog.file_manifest(pages.where("page_id = 2")).collect()
     assert [(r.section_year, r.file_name) for r in rows] == [

@@ -41,14 +41,17 @@ ELEMENTS_SCHEMA = (
 def _link_resolver():
     # Built in a closure so that Python workers receive it by value.
     def resolve_href(href: str | None, page_url: str | None) -> str | None:
-        """The absolute URL of a link: trimmed, scheme lower-cased, relative links resolved against the page."""
+        """The absolute URL of a link: trimmed, scheme lower-cased, relative links resolved against the page; None if malformed."""
         if href is None:
             return None
         href = href.strip()
         match = re.match(r"^([A-Za-z][A-Za-z0-9+.\-]*):", href)
         if match:
             return match.group(1).lower() + href[match.end(1):]
-        return urljoin(page_url or "", href)
+        try:
+            return urljoin(page_url or "", href)
+        except ValueError:  # such as "//[menu", which opens an address that never closes
+            return None
 
     return resolve_href
 

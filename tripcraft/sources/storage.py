@@ -24,6 +24,15 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return storage, inner.rstrip("/")
 
 
+def _footer(source: pa.NativeFile) -> bytes:
+    """The end of a Parquet file that describes it; all of a file that is too short for what it announces."""
+    size = source.size()
+    source.seek(max(0, size - 8))
+    announced = int.from_bytes(source.read(4), "little") + 8
+    source.seek(max(0, size - announced))
+    return source.read()
+
+
 def parquet_footers(spark: SparkSession, files: Sequence[str], parallelism: int = 64) -> DataFrame:
     """One row per file: ``path``, its ``schema`` as JSON, and the ``error`` of a file that is no complete Parquet file.
 
@@ -36,10 +45,11 @@ def parquet_footers(spark: SparkSession, files: Sequence[str], parallelism: int
             for path in batch.column("path").to_pylist():
                 schema = error = None
                 storage, inner = file_system(path)
+                with storage.open_input_file(inner) as source:
+                    footer = _footer(source)
                 try:
-                    with storage.open_input_file(inner) as source:
-                        schema = from_arrow_schema(pq.read_schema(source), prefer_timestamp_ntz=True).json()
-                except pa.ArrowInvalid as e:
+                    schema = from_arrow_schema(pq.read_schema(pa.BufferReader(footer)), prefer_timestamp_ntz=True).json()
+                except (pa.ArrowException, OSError) as e:  # nothing is read from storage here, so the footer is at fault
                     error = str(e)
                 rows.append({"path": path, "schema": schema, "error": error})
             yield pa.RecordBatch.from_pylist(rows, pa.schema({"path": pa.string(), "schema": pa.string(), "error": pa.string()}))

@@ -49,3 +49,9 @@ def file_month_start(source_file: str | Column) -> Column:
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``; negative when ``end`` is earlier."""
     return F.timestamp_diff("SECOND", col_of(start), col_of(end))
+
+
+def clock_micros(c: str | Column) -> Column:
+    """Microseconds of a wall-clock time since 1970-01-01, the same in every session time zone."""
+    since = col_of(c).cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("decimal(18,6)") * 1_000_000).cast("bigint")

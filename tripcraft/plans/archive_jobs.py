@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.functions.dates import file_month
-from tripcraft.operators import catalog, daily, quality
+from tripcraft.operators import catalog, daily, quality, refined
 from tripcraft.schema import FILE_SCHEMA, TRIP_COLUMNS
 from tripcraft.session import path_missing, work_root
 from tripcraft.sources.archive import list_parquet_files, read_first_month, read_years
@@ -331,3 +331,21 @@ def deduplication_job(trips: DataFrame, table: str, report: str, overwrite: bool
     stored = trips.sparkSession.read.parquet(table)
     quality.removed_copies_per_file(stored).write.mode(mode).parquet(report)
     return trips.sparkSession.read.parquet(report)
+
+
+# Refined trips ---------------------------------------------------------------
+
+
+def refine_trips(trips: DataFrame, zones: DataFrame, bases: DataFrame, table: str, report: str) -> DataFrame:
+    """Write one clean trip table, its quarantine and a report per monthly file; returns the clean trips.
+
+    One write sorts the trips into two folders of ``table``: ``outcome=kept``
+    and ``outcome=quarantined``, where ``reason`` names the rule a trip breaks.
+    A rerun replaces both.
+    """
+    outcome = F.when(F.col("reason").isNull(), "kept").otherwise("quarantined")
+    refined.checked_trips(trips, zones, bases).withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(table)
+    written = trips.sparkSession.read.parquet(table)
+    kept, quarantined = written.where("outcome = 'kept'").drop("outcome", "reason"), written.where("outcome = 'quarantined'")
+    refined.refinement_report(trips, kept, quarantined).write.mode("overwrite").parquet(report)
+    return kept

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcraft.operators import approx, catalog, daily, demand, graph, models, monthly, pooling, quality, replay, zones
+from tripcraft.operators import approx, catalog, daily, demand, graph, models, monthly, pooling, quality, refined, replay, shifts, zone_state, zones
 from tripcraft.plans import archive_jobs
 from tripcraft.schema import ANSWER_SCHEMA, BASE_SCHEMA, PAGE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 from tripcraft.session import fresh_path
@@ -301,6 +301,20 @@ def pooling_potential(spark: SparkSession, root: str) -> DataFrame:
     return pooling.pooling_potential(trip_records(spark, root))
 
 
+def request_zone_state(spark: SparkSession, root: str) -> DataFrame:
+    return zone_state.request_zone_state(trip_records(spark, root))
+
+
+def zone_demand_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return shifts.zone_demand_shifts(trip_records(spark, root))
+
+
+def refined_trip_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean trips, quarantined trips and the per-file report into a fresh folder; the clean trips."""
+    folder = fresh_path(spark, "refined")
+    return archive_jobs.refine_trips(trip_records(spark, root), zone_table(spark, root), base_table(spark, root), f"{folder}/trips", f"{folder}/report")
+
+
 def archive_to_trip_events(spark: SparkSession, root: str) -> DataFrame:
     return replay.archive_to_trip_events(trip_records(spark, root))
 

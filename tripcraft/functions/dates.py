@@ -55,3 +55,9 @@ def clock_micros(c: str | Column) -> Column:
     """Microseconds of a wall-clock time since 1970-01-01, the same in every session time zone."""
     since = col_of(c).cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return (since.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def clock_time(micros: str | Column) -> Column:
+    """The wall-clock time of ``clock_micros``."""
+    since = F.make_dt_interval(secs=(col_of(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since

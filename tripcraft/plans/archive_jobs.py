@@ -341,11 +341,11 @@ def refine_trips(trips: DataFrame, zones: DataFrame, bases: DataFrame, table: st
 
     One write sorts the trips into two folders of ``table``: ``outcome=kept``
     and ``outcome=quarantined``, where ``reason`` names the rule a trip breaks.
-    A rerun replaces both.
+    Both paths are new folders.
     """
     outcome = F.when(F.col("reason").isNull(), "kept").otherwise("quarantined")
-    refined.checked_trips(trips, zones, bases).withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(table)
+    refined.checked_trips(trips, zones, bases).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(table)
     written = trips.sparkSession.read.parquet(table)
     kept, quarantined = written.where("outcome = 'kept'").drop("outcome", "reason"), written.where("outcome = 'quarantined'")
-    refined.refinement_report(trips, kept, quarantined).write.mode("overwrite").parquet(report)
+    refined.refinement_report(trips, kept, quarantined).write.parquet(report)
     return kept

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcraft.operators import approx, catalog, daily, demand, graph, models, monthly, pooling, quality, refined, replay, shifts, zone_state, zones
+from tripcraft.operators import approx, catalog, daily, demand, graph, models, monthly, next_pickup, pooling, quality, refined, replay, shifts, zone_state, zones
 from tripcraft.plans import archive_jobs
 from tripcraft.schema import ANSWER_SCHEMA, BASE_SCHEMA, PAGE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 from tripcraft.session import fresh_path
@@ -305,6 +305,11 @@ def request_zone_state(spark: SparkSession, root: str) -> DataFrame:
     return zone_state.request_zone_state(trip_records(spark, root))
 
 
+def next_pickup_pairing(spark: SparkSession, root: str) -> DataFrame:
+    """Write the chosen pairs into a fresh folder; the report per zone."""
+    return next_pickup.pair_next_pickups(trip_records(spark, root), fresh_path(spark, "next-pickups"))
+
+
 def zone_demand_shifts(spark: SparkSession, root: str) -> DataFrame:
     return shifts.zone_demand_shifts(trip_records(spark, root))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duckdb_result
-from tripcraft.operators import daily, demand
+from tripcraft.operators import daily, demand, zone_state
 from tripcraft.plans import stream_jobs as S
 from tripcraft.plans import trip_reports as R
 from tripcraft.streaming import messages as M
@@ -30,3 +30,7 @@ def test_stream_windows_ignore_the_session_zone(new_york, sf001):
     got = S.stream_zone_demand_windows(new_york, sf001).toPandas()
     assert_same(got, duckdb_result(sf001, M.STREAM_ZONE_DEMAND_WINDOWS_SQL))
     assert_same(S.stream_daily_counts(new_york, sf001).toPandas(), duckdb_result(sf001, M.STREAM_DAILY_COUNTS_SQL))
+
+
+def test_zone_state_ignores_the_session_zone(new_york, sf0001):
+    assert_same(R.request_zone_state(new_york, sf0001).toPandas(), duckdb_result(sf0001, zone_state.REQUEST_ZONE_STATE_SQL))

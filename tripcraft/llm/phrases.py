@@ -8,14 +8,16 @@ proposed phrases, though it is none itself. If nothing in the border turns out
 frequent, all frequent phrases are known. Otherwise those found are added, and
 further passes count what the new border holds, until a pass adds nothing.
 
-Phrases are counted by 64-bit prints, and only proposed ones carry their words along. A phrase of the border that turns
-out frequent gets its words from the next pass. The proposed phrases travel to the tasks as a bitmap of fixed size
-(``SLOTS``), however many there are; two phrases in one slot cost a little counting and change no result.
+Only proposed phrases carry their words along. The border is far larger, and hardly any of it is frequent, so its
+phrases are counted by slot: a slot is the first 32 bits of a phrase's print, and its count can't be below that of any
+phrase in it. Where a slot reaches the limit, the next pass counts its phrases one by one, with their words. The proposed
+phrases travel to the tasks as a bitmap of fixed size (``SLOTS``), however many there are. Phrases that share a slot
+cost a little counting and change no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcraft.llm import texts
-from tripcraft.session import materialized
+from tripcraft.session import fresh_path, materialized
 
 LONGEST = 5
 LEAST = 100
@@ -33,6 +35,8 @@ SLOTS = 24  # the bitmap has 2 ** SLOTS bits: 2 MB
 RANK_PARTS = 64
 SLICE_BYTES = 1 << 20
 HELD_ROWS = 300_000
+HELD_SLOTS = 2_000_000
+PART_BITS = 22  # slots are counted in parts of 2 ** PART_BITS, one at a time
 
 #: Characters that end a piece of text; no phrase reaches across them.
 BREAK = np.zeros(256, bool)
@@ -42,7 +46,8 @@ _SPACE[[0x09, 0x20]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("print", pa.int64()), ("n", pa.int64())])
+#: A row counts either one proposed phrase, or the border phrases in one part of the slots.
+COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("part", pa.int32()), ("slots", pa.binary()), ("times", pa.binary())])
 
 
 def _has(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
@@ -109,40 +114,64 @@ class _Pieces:
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(self.letters[places]))
 
     def counted(self, found: _Windows, k: int, langs: pa.Array) -> pa.Table:
-        """How often each phrase occurs; those proposed with language and words."""
-        prints, first, counts = np.unique(found.prints, return_index=True, return_counts=True)
-        named = found.proposed[first]
-        at, which = found.at[first][named], pa.array(np.cumsum(named) - 1, mask=~named)
-        return pa.table([langs.take(pa.array(self.of[at])).take(which), self.phrases(at, k).take(which), prints.view(np.int64), counts], schema=COUNTS)
-
-
-def _merged(parts: Iterable[pa.Table], most: int = HELD_ROWS) -> Iterator[pa.RecordBatch]:
-    """The counts of all parts, with equal phrases added up as far as ``most`` rows at a time allow."""
-    held: list[pa.Table] = []
-    for part in parts:
-        held.append(part)
-        if sum(map(len, held)) > most:
-            held = [_added(held)]
-            if len(held[0]) > most // 2:
-                yield from held.pop().to_batches()
-    if held:
-        yield from _added(held).to_batches()
-
-
-def _added(parts: list[pa.Table]) -> pa.Table:
-    keys = ["lang", "phrase", "print"]
-    added = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns(COUNTS.names)
-    pa.default_memory_pool().release_unused()  # a worker would keep what the grouping took
-    return added
+        """How often each proposed phrase occurs, with language and words."""
+        _, first, counts = np.unique(found.prints[found.proposed], return_index=True, return_counts=True)
+        at = found.at[found.proposed][first]
+        return pa.table([langs.take(pa.array(self.of[at])), self.phrases(at, k), counts], ["lang", "phrase", "n"])
+
+
+class _Tally:
+    """Counts of a task, added up as far as bounded memory allows."""
+
+    def __init__(self) -> None:
+        self.named: list[pa.Table] = []
+        self.border: list[np.ndarray] = []
+
+    def add(self, named: pa.Table, border: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Take further counts, and give away those that are too many to hold."""
+        self.named.append(named)
+        self.border.append((border >> np.uint64(32)).astype(np.uint32))
+        if sum(map(len, self.named)) > HELD_ROWS:
+            self.named = [self._added()]
+            if len(self.named[0]) > HELD_ROWS // 2:
+                yield from self._phrases()
+        if sum(map(len, self.border)) > HELD_SLOTS:
+            yield from self._slots()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        if self.named:
+            self.named = [self._added()]
+            yield from self._phrases()
+            yield from self._slots()
+
+    def _added(self) -> pa.Table:
+        keys = ["lang", "phrase"]
+        added = pa.concat_tables(self.named).group_by(keys, use_threads=False).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+        pa.default_memory_pool().release_unused()  # a worker would keep what the grouping took
+        return added
+
+    def _phrases(self) -> Iterator[pa.RecordBatch]:
+        for batch in self.named.pop().to_batches():
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.nulls(len(batch), x.type) for x in list(COUNTS)[3:])], schema=COUNTS)
+
+    def _slots(self) -> Iterator[pa.RecordBatch]:
+        slots, times = np.unique(np.concatenate(self.border), return_counts=True)
+        self.border = []
+        parts, first = np.unique(slots >> np.uint32(PART_BITS), return_index=True)
+        offsets = pa.py_buffer((np.append(first, len(slots)) * 4).astype(np.int32))
+        packed = [pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(x)]) for x in (slots & np.uint32((1 << PART_BITS) - 1), times.astype(np.uint32))]
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(len(parts), x.type) for x in list(COUNTS)[:3]), pa.array(parts.astype(np.int32)), *packed], schema=COUNTS)
 
 
 def _count(docs: DataFrame, lengths: range, bits: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
-    """How often each phrase of these lengths stands in ``docs`` (``lang``, ``text``), if its parts are proposed.
+    """Counts of the phrases of these lengths in ``docs`` (``lang``, ``text``) whose parts are proposed, as ``COUNTS`` rows.
 
-    With the bitmap of an earlier pass, ``before``, only what that pass left out or left unnamed is counted.
+    Each task counts for itself; ``_phrases_of`` and ``_reached`` add up. With the bitmap of an earlier pass,
+    ``before``, only what that pass left out or left unnamed is counted.
     """
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally()
         for batch in batches:
             data, offsets = texts.text_bytes(batch.column("text"))
             seeds = batch.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
@@ -158,10 +187,44 @@ def _count(docs: DataFrame, lengths: range, bits: np.ndarray, before: np.ndarray
                         fresh = state[found.at] < 1 + found.proposed
                         found = _Windows(found.at[fresh], found.prints[fresh], found.proposed[fresh])
                     if k in lengths:
-                        yield own.counted(found, k, langs)
+                        yield from tally.add(own.counted(found, k, langs), found.prints[~found.proposed])
+        yield from tally.rest()
+
+    return docs.select("lang", F.xxhash64("lang").alias("seed"), "text").mapInArrow(run, "lang string, phrase string, n long, part int, slots binary, times binary")
+
 
-    counted = docs.select("lang", F.xxhash64("lang").alias("seed"), "text").mapInArrow(lambda batches: _merged(pieces(batches)), "lang string, phrase string, print long, n long")
-    return counted.groupBy("lang", "phrase", "print").agg(F.sum("n").alias("n"))
+def _phrases_of(counts: DataFrame, least: int) -> DataFrame:
+    """The proposed phrases that occur ``least`` times or more."""
+    return counts.where("part is null").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _reached(counts: DataFrame, least: int) -> DataFrame:
+    """The slots whose border phrases together occur ``least`` times or more, each as the first ``print`` in it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, met, part = np.zeros(1 << PART_BITS, np.int64), [], 0
+
+        def found() -> pa.RecordBatch:
+            at = np.unique(np.concatenate(met))
+            slots = at[times[at] >= least].astype(np.uint64) + np.uint64(part << PART_BITS)
+            times[at] = 0
+            return pa.RecordBatch.from_arrays([pa.array((slots << np.uint64(32)).view(np.int64))], ["print"])
+
+        for batch in batches:
+            for own, slots, more in zip(*(batch.column(k) for k in ("part", "slots", "times")), strict=True):
+                if met and own.as_py() != part:
+                    yield found()
+                    met = []
+                part, at = own.as_py(), np.frombuffer(slots.as_buffer(), np.uint32)
+                times[at] += np.frombuffer(more.as_buffer(), np.uint32)
+                met.append(at.copy())
+                if len(met) > 1000:
+                    met = [np.flatnonzero(times).astype(np.uint32)]
+        if met:
+            yield found()
+
+    rows = counts.where("part is not null").select("part", "slots", "times")
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "print long")
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
@@ -182,7 +245,7 @@ def _proposed(docs: DataFrame, longest: int, least: int, sample: int) -> np.ndar
     # Of a phrase that occurs `least` times, the sample holds least / sample on average, and seldom less than a quarter of that.
     limit, bits = max(1, least // (4 * sample)), np.zeros(1 << SLOTS - 3, np.uint8)
     for k in range(1, longest + 1):
-        bits = bits | _bits(_count(part, range(k, k + 1), bits).where(F.col("n") >= limit))
+        bits = bits | _bits(_reached(_count(part, range(k, k + 1), bits), limit))
     return bits
 
 
@@ -192,15 +255,19 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     Returns ``lang``, ``phrase`` and ``n`` (all occurrences, overlaps included). Words are told apart without regard to
     the case of A-Z. A null language counts as ``und``; null and empty texts hold nothing; repeated rows count each.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     bits, before, found = _proposed(docs, longest, least, sample), None, None
     while True:
-        passed = materialized(_count(docs, range(1, longest + 1), bits, before).where(F.col("n") >= least))
-        named, unnamed = passed.where("phrase is not null").drop("print"), passed.where("phrase is null")
+        path = fresh_path(spark, "phrase-counts")
+        _count(docs, range(1, longest + 1), bits, before).write.parquet(path)
+        counts = spark.read.parquet(path)
+        named = materialized(_phrases_of(counts, least))
         found = named if found is None else found.union(named)
-        if unnamed.isEmpty():
+        more = _bits(_reached(counts, least))
+        if not more.any():
             return found
-        bits, before = bits | _bits(unnamed), bits
+        bits, before = bits | more, bits
 
 
 def collocations(docs: DataFrame, most: int = 2000, least: int = LEAST, longest: int = LONGEST, sample: int = SAMPLE) -> DataFrame:

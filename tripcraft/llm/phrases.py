@@ -1,23 +1,23 @@
 """Phrases whose words stand together more often than chance, mined by sampling (Toivonen's algorithm).
 
 A phrase can only be frequent if the phrases inside it are. So a sample of the
-documents first proposes phrases that may be frequent, with a lower limit than
-the real one. One pass over all documents then counts them exactly, and with them
-their negative border: every phrase whose first and last words but one are
-proposed phrases, though it is none itself. If nothing in the border turns out
-frequent, all frequent phrases are known. Otherwise those found are added, and
-further passes count what the new border holds, until a pass adds nothing.
-
-Only proposed phrases carry their words along. The border is far larger, and hardly any of it is frequent, so its
-phrases are counted by slot: a slot is the first 32 bits of a phrase's print, and its count can't be below that of any
-phrase in it. Where a slot reaches the limit, the next pass counts its phrases one by one, with their words. The proposed
-phrases travel to the tasks as a bitmap of fixed size (``SLOTS``), however many there are. Phrases that share a slot
-cost a little counting and change no result.
+texts first proposes phrases that may be frequent, with a lower limit than the
+real one. One pass over all documents then counts them, and with them their
+negative border: every phrase whose first and last words but one are proposed
+phrases, though it is none itself. If nothing in the border turns out frequent,
+all frequent phrases are known. Otherwise a further pass counts the phrases
+around those found, of all lengths at once. That closes the search: a frequent
+phrase that the first pass did not count holds one that it found in the border.
+
+Most of what these passes count is not frequent, so they count by slot: a slot is the first 32 bits of a phrase's print,
+and its count can't be below that of any phrase in it. A last pass then counts the phrases of the slots that reached the
+limit one by one, with their words. Proposed phrases travel to the tasks as a bitmap of fixed size (``SLOTS``), however
+many there are. Phrases that share a slot or a bit cost a little counting and change no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcraft.llm import texts
-from tripcraft.session import fresh_path, materialized
+from tripcraft.session import materialized
 
 LONGEST = 5
 LEAST = 100
-SAMPLE = 8  # one document in so many is in the sample
+SAMPLE = 4  # one piece of text in so many is in the sample
 SLOTS = 24  # the bitmap has 2 ** SLOTS bits: 2 MB
 RANK_PARTS = 64
 SLICE_BYTES = 1 << 20
@@ -46,8 +46,8 @@ _SPACE[[0x09, 0x20]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-#: A row counts either one proposed phrase, or the border phrases in one part of the slots.
-COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("part", pa.int32()), ("slots", pa.binary()), ("times", pa.binary())])
+#: The phrases in one part of the slots: the slots met, and how often each.
+SLOT_COUNTS = pa.schema([("part", pa.int32()), ("slots", pa.binary()), ("times", pa.binary())])
 
 
 def _has(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
@@ -68,11 +68,12 @@ def _bits(counted: DataFrame) -> np.ndarray:
 
 @dataclass
 class _Windows:
-    """Phrases of one length: the words that they begin at, their prints, and which of them are proposed."""
+    """Phrases of one length: the words that they begin at, their prints, and which are proposed or hold a shorter found one."""
 
     at: np.ndarray
     prints: np.ndarray
     proposed: np.ndarray
+    around: np.ndarray
 
 
 class _Pieces:
@@ -93,18 +94,22 @@ class _Pieces:
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(piece)) + 1, [len(piece)]]) if len(piece) else np.zeros(1, np.int64)
         self.left = np.repeat(cuts[1:], np.diff(cuts)) - np.arange(len(piece))  # words from here to the end of the piece
 
-    def windows(self, longest: int, bits: np.ndarray) -> Iterator[_Windows]:
-        """For each length the phrases whose first and last words but one are proposed phrases."""
+    def windows(self, longest: int, bits: np.ndarray, found: np.ndarray | None = None) -> Iterator[_Windows]:
+        """For each length the phrases whose first and last words but one are proposed phrases.
+
+        Phrases that hold one of the bitmap ``found`` count as proposed here.
+        """
         at, hashes = np.arange(len(self.hashes)), np.zeros(len(self.hashes), np.uint64)
-        inside = np.ones(len(hashes) + 1, bool)
+        inside, holds = np.ones(len(hashes) + 1, bool), np.zeros(len(hashes) + 1, bool)
         for k in range(1, longest + 1):
             at = at[(self.left[at] >= k) & inside[at] & (inside[at + 1] if k > 1 else True)]
             hashes[at] = texts.mix(hashes[at]) + self.hashes[at + k - 1]
             prints = texts.mix(hashes[at] ^ self.seeds[at])
-            proposed = _has(bits, prints)
-            inside[:] = False
-            inside[at[proposed]] = True
-            yield _Windows(at, prints, proposed)
+            proposed, around = _has(bits, prints), holds[at] | holds[at + 1]
+            holding = around | _has(found, prints) if found is not None else around
+            inside[:] = holds[:] = False
+            inside[at], holds[at] = proposed | holding, holding
+            yield _Windows(at, prints, proposed, around)
 
     def phrases(self, at: np.ndarray, k: int) -> pa.Array:
         """The phrases of k words that begin at these words."""
@@ -120,86 +125,78 @@ class _Pieces:
         return pa.table([langs.take(pa.array(self.of[at])), self.phrases(at, k), counts], ["lang", "phrase", "n"])
 
 
-class _Tally:
-    """Counts of a task, added up as far as bounded memory allows."""
-
-    def __init__(self) -> None:
-        self.named: list[pa.Table] = []
-        self.border: list[np.ndarray] = []
-
-    def add(self, named: pa.Table, border: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Take further counts, and give away those that are too many to hold."""
-        self.named.append(named)
-        self.border.append((border >> np.uint64(32)).astype(np.uint32))
-        if sum(map(len, self.named)) > HELD_ROWS:
-            self.named = [self._added()]
-            if len(self.named[0]) > HELD_ROWS // 2:
-                yield from self._phrases()
-        if sum(map(len, self.border)) > HELD_SLOTS:
-            yield from self._slots()
-
-    def rest(self) -> Iterator[pa.RecordBatch]:
-        if self.named:
-            self.named = [self._added()]
-            yield from self._phrases()
-            yield from self._slots()
-
-    def _added(self) -> pa.Table:
-        keys = ["lang", "phrase"]
-        added = pa.concat_tables(self.named).group_by(keys, use_threads=False).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns([*keys, "n"])
-        pa.default_memory_pool().release_unused()  # a worker would keep what the grouping took
-        return added
-
-    def _phrases(self) -> Iterator[pa.RecordBatch]:
-        for batch in self.named.pop().to_batches():
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.nulls(len(batch), x.type) for x in list(COUNTS)[3:])], schema=COUNTS)
-
-    def _slots(self) -> Iterator[pa.RecordBatch]:
-        slots, times = np.unique(np.concatenate(self.border), return_counts=True)
-        self.border = []
-        parts, first = np.unique(slots >> np.uint32(PART_BITS), return_index=True)
-        offsets = pa.py_buffer((np.append(first, len(slots)) * 4).astype(np.int32))
-        packed = [pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(x)]) for x in (slots & np.uint32((1 << PART_BITS) - 1), times.astype(np.uint32))]
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(len(parts), x.type) for x in list(COUNTS)[:3]), pa.array(parts.astype(np.int32)), *packed], schema=COUNTS)
-
-
-def _count(docs: DataFrame, lengths: range, bits: np.ndarray, before: np.ndarray | None = None) -> DataFrame:
-    """Counts of the phrases of these lengths in ``docs`` (``lang``, ``text``) whose parts are proposed, as ``COUNTS`` rows.
-
-    Each task counts for itself; ``_phrases_of`` and ``_reached`` add up. With the bitmap of an earlier pass,
-    ``before``, only what that pass left out or left unnamed is counted.
+def _merged(parts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The counts of all parts, with equal phrases added up as far as ``HELD_ROWS`` at a time allow."""
+    held: list[pa.Table] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) > HELD_ROWS:
+            held = [_added(held)]
+            if len(held[0]) > HELD_ROWS // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from _added(held).to_batches()
+
+
+def _added(parts: list[pa.Table]) -> pa.Table:
+    keys = ["lang", "phrase"]
+    added = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+    pa.default_memory_pool().release_unused()  # a worker would keep what the grouping took
+    return added
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Pieces, pa.Array]]:
+    """The words of about a megabyte of texts at a time, and the languages of these texts."""
+    for batch in batches:
+        data, offsets = texts.text_bytes(batch.column("text"))
+        seeds = batch.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
+        for a, b in texts.slices(offsets, SLICE_BYTES):
+            yield _Pieces(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], seeds[a:b]), batch.column("lang").slice(a, b - a)
+
+
+def _phrases_in(docs: DataFrame, longest: int, bits: np.ndarray, least: int) -> DataFrame:
+    """The phrases in the bitmap that occur ``least`` times or more in ``docs`` (``lang``, ``seed``, ``text``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged(own.counted(found, k, langs) for own, langs in _texts(batches) for k, found in enumerate(own.windows(longest, bits), 1))
+
+    return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _packed(prints: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each slot was met, as ``SLOT_COUNTS`` rows."""
+    slots, times = np.unique(np.concatenate(prints), return_counts=True)
+    parts, first = np.unique(slots >> np.uint32(PART_BITS), return_index=True)
+    offsets = pa.py_buffer((np.append(first, len(slots)) * 4).astype(np.int32))
+    columns = [slots & np.uint32((1 << PART_BITS) - 1), times.astype(np.uint32)]
+    packed = [pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(x)]) for x in columns]
+    return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *packed], schema=SLOT_COUNTS)
+
+
+def _count(docs: DataFrame, lengths: range, bits: np.ndarray, found: np.ndarray | None = None) -> DataFrame:
+    """How often each slot is met by phrases of these lengths in ``docs`` whose parts are in the bitmap.
+
+    With a bitmap ``found``, only longer phrases around those in it are counted. Each task counts for itself; ``_reached`` adds up.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally()
-        for batch in batches:
-            data, offsets = texts.text_bytes(batch.column("text"))
-            seeds = batch.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
-            for a, b in texts.slices(offsets, SLICE_BYTES):
-                own = _Pieces(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], seeds[a:b])
-                langs = batch.column("lang").slice(a, b - a)
-                earlier = own.windows(lengths.stop - 1, before) if before is not None else None
-                for k, found in enumerate(own.windows(lengths.stop - 1, bits), 1):
-                    if earlier:
-                        past = next(earlier)
-                        state = np.zeros(len(own.of), np.int8)
-                        state[past.at] = 1 + past.proposed
-                        fresh = state[found.at] < 1 + found.proposed
-                        found = _Windows(found.at[fresh], found.prints[fresh], found.proposed[fresh])
-                    if k in lengths:
-                        yield from tally.add(own.counted(found, k, langs), found.prints[~found.proposed])
-        yield from tally.rest()
-
-    return docs.select("lang", F.xxhash64("lang").alias("seed"), "text").mapInArrow(run, "lang string, phrase string, n long, part int, slots binary, times binary")
-
-
-def _phrases_of(counts: DataFrame, least: int) -> DataFrame:
-    """The proposed phrases that occur ``least`` times or more."""
-    return counts.where("part is null").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        held: list[np.ndarray] = []
+        for own, _ in _texts(batches):
+            for k, now in enumerate(own.windows(lengths.stop - 1, bits, found), 1):
+                if k in lengths:
+                    prints = now.prints if found is None else now.prints[now.around]
+                    held.append((prints >> np.uint64(32)).astype(np.uint32))
+            if sum(map(len, held)) > HELD_SLOTS:
+                yield _packed(held)
+                held = []
+        if held:
+            yield _packed(held)
+
+    return docs.mapInArrow(run, "part int, slots binary, times binary")
 
 
 def _reached(counts: DataFrame, least: int) -> DataFrame:
-    """The slots whose border phrases together occur ``least`` times or more, each as the first ``print`` in it."""
+    """The slots whose phrases together occur ``least`` times or more, each as the first ``print`` in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, met, part = np.zeros(1 << PART_BITS, np.int64), [], 0
@@ -223,8 +220,7 @@ def _reached(counts: DataFrame, least: int) -> DataFrame:
         if met:
             yield found()
 
-    rows = counts.where("part is not null").select("part", "slots", "times")
-    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "print long")
+    return counts.repartition("part").sortWithinPartitions("part").mapInArrow(run, "print long")
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
@@ -241,7 +237,9 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 def _proposed(docs: DataFrame, longest: int, least: int, sample: int) -> np.ndarray:
     """Phrases of the sample that may be frequent in all documents, found length by length."""
-    part = materialized(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(sample)) == 0).select("lang", "text"))
+    # Phrases stay within pieces of text. Drawing pieces and not documents also proposes what a single long text repeats.
+    drawn = F.filter(F.split("text", r"[.,;:!?\n-\r]"), lambda piece, i: F.pmod(F.xxhash64("doc_id", i, piece), F.lit(sample)) == 0)
+    part = materialized(docs.select("lang", "seed", F.array_join(drawn, "\n").alias("text")))
     # Of a phrase that occurs `least` times, the sample holds least / sample on average, and seldom less than a quarter of that.
     limit, bits = max(1, least // (4 * sample)), np.zeros(1 << SLOTS - 3, np.uint8)
     for k in range(1, longest + 1):
@@ -255,19 +253,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     Returns ``lang``, ``phrase`` and ``n`` (all occurrences, overlaps included). Words are told apart without regard to
     the case of A-Z. A null language counts as ``und``; null and empty texts hold nothing; repeated rows count each.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    bits, before, found = _proposed(docs, longest, least, sample), None, None
-    while True:
-        path = fresh_path(spark, "phrase-counts")
-        _count(docs, range(1, longest + 1), bits, before).write.parquet(path)
-        counts = spark.read.parquet(path)
-        named = materialized(_phrases_of(counts, least))
-        found = named if found is None else found.union(named)
-        more = _bits(_reached(counts, least))
-        if not more.any():
-            return found
-        bits, before = bits | more, bits
+    docs = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("seed", F.xxhash64("lang"))
+    bits, lengths = _proposed(docs, longest, least, sample), range(1, longest + 1)
+    docs = docs.select("lang", "seed", "text")
+    frequent = _bits(_reached(_count(docs, lengths, bits), least))
+    found = frequent & ~bits
+    if found.any():
+        frequent |= _bits(_reached(_count(docs, lengths, frequent, found), least))
+    return materialized(_phrases_in(docs, longest, frequent, least))
 
 
 def collocations(docs: DataFrame, most: int = 2000, least: int = LEAST, longest: int = LONGEST, sample: int = SAMPLE) -> DataFrame:

@@ -61,7 +61,7 @@ def _bits(counted: DataFrame) -> np.ndarray:
     slot = F.shiftrightunsigned("print", 64 - SLOTS) + 1
     rows = counted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bits = np.zeros(1 << SLOTS - 3, np.uint8)
-    for bucket, part in rows.toLocalIterator():  # at most 2 ** (SLOTS - 15) rows of 4 KB
+    for bucket, part in rows.collect():  # at most 2 ** (SLOTS - 15) rows of 4 KB
         bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
     return bits
 

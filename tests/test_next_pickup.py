@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from tripcraft.operators import next_pickup
 from tripcraft.plans import trip_reports as R
@@ -51,3 +54,18 @@ def test_report_agrees_with_the_stored_pairs(spark, odd_dir, scratch):
     wait = pairs.selectExpr("min(pickup_at - dropoff_at) >= interval 0 seconds and max(pickup_at - dropoff_at) <= interval 900 seconds").first()[0]
     assert wait or pairs.isEmpty()
     assert next_pickup.pair_next_pickups(trips.limit(0), f"{scratch}/none").collect() == []
+
+
+def test_a_chunk_takes_little_memory():
+    """Made-up events: at each second a drop-off, and a pickup that takes it."""
+    n = 100_000
+    at = np.repeat(np.arange(n) * 1_000_000, 2)
+    events = pa.table({"zone": np.ones(2 * n, np.int32), "at": at, "pickup": np.tile([False, True], n), "trip": np.arange(2 * n), "chunk": np.zeros(2 * n, np.int32)})
+    serve = next_pickup._serve(900)
+    tracemalloc.start()
+    pairs = serve(events)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs["dropoff_trip"].to_pylist() == list(range(0, 2 * n, 2))
+    assert pairs["pickup_trip"].to_pylist() == list(range(1, 2 * n, 2))
+    assert peak < 100 * len(events)

@@ -12,10 +12,12 @@ after a few rounds, since waiting drop-offs are soon taken or given up.
 
 from __future__ import annotations
 
+from array import array
 from collections import deque
 from collections.abc import Callable
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from tripcraft.functions.dates import clock_micros, clock_time
 from tripcraft.session import materialized
 
 CHUNK_EVENTS = 1_000_000
+STEP_EVENTS = 10_000
 SECOND = 1_000_000
 EVENT = ["zone", "at", "pickup", "trip"]
 SERVED = "chunk int, location_id int, dropoff_at bigint, dropoff_trip bigint, pickup_at bigint, pickup_trip bigint"
@@ -43,29 +46,48 @@ def zone_events(trips: DataFrame) -> DataFrame:
     return once.select(F.explode(ends).alias("e")).select("e.*").where("zone is not null")
 
 
-def _serve(seconds: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _serve(seconds: int) -> Callable[[pa.Table], pa.Table]:
     patience = seconds * SECOND
 
-    def serve(events: pd.DataFrame) -> pd.DataFrame:
-        """The pairs of one chunk, and, without a pickup, the drop-offs still waiting at its end."""
-        chunk = int(events["chunk"].iloc[0])
-        events = events.sort_values(EVENT)
+    def serve(events: pa.Table) -> pa.Table:
+        """The pairs of one chunk, and, without a pickup, the drop-offs still waiting at its end.
+
+        Events stay in arrays and pairs are kept as row numbers; only ``STEP_EVENTS`` at a time become Python objects.
+        """
+        chunk = events["chunk"][0].as_py()
+        zones, times, pickups, trips = (events[c].to_numpy() for c in EVENT)
+        order = np.lexsort((trips, pickups, times, zones))
         waiting: deque[tuple[int, int]] = deque()
-        rows, here, now = [], None, 0
-        for zone, at, pickup, trip in zip(*(events[c].tolist() for c in EVENT)):
-            if zone != here:
-                waiting.clear()
-                here = zone
-            now = at
-            while waiting and waiting[0][0] < at - patience:
-                waiting.popleft()
-            if not pickup:
-                waiting.append((at, trip))
-            elif waiting:
-                rows.append((chunk, zone, *waiting.popleft(), at, trip))
-        rows += [(chunk, here, *dropoff, None, None) for dropoff in waiting if dropoff[0] >= now - patience]
-        columns = ["chunk", "location_id", "dropoff_at", "dropoff_trip", "pickup_at", "pickup_trip"]
-        return pd.DataFrame(rows, columns=columns).astype({"pickup_at": "Int64", "pickup_trip": "Int64"})
+        left, taken = array("q"), array("q")  # rows of the drop-offs and of their pickups
+        here, now = None, 0
+        for start in range(0, len(order), STEP_EVENTS):
+            rows = order[start : start + STEP_EVENTS]
+            for zone, at, pickup, row in zip(zones[rows].tolist(), times[rows].tolist(), pickups[rows].tolist(), rows.tolist(), strict=True):
+                if zone != here:
+                    waiting.clear()
+                    here = zone
+                now = at
+                while waiting and waiting[0][0] < at - patience:
+                    waiting.popleft()
+                if not pickup:
+                    waiting.append((at, row))
+                elif waiting:
+                    left.append(waiting.popleft()[1])
+                    taken.append(row)
+        unserved = [row for at, row in waiting if at >= now - patience]
+        left.extend(unserved)
+        dropoff, pickup = np.array(left, np.int64), np.array(taken, np.int64)
+        served = lambda values: pa.concat_arrays([pa.array(values[pickup], pa.int64()), pa.nulls(len(unserved), pa.int64())])
+        return pa.table(
+            {
+                "chunk": pa.array(np.full(len(dropoff), chunk, np.int32)),
+                "location_id": pa.array(zones[dropoff].astype(np.int32)),
+                "dropoff_at": times[dropoff],
+                "dropoff_trip": trips[dropoff],
+                "pickup_at": served(times),
+                "pickup_trip": served(trips),
+            }
+        )
 
     return serve
 
@@ -76,7 +98,7 @@ def pair_events(events: DataFrame, seconds: int = 900, chunk_events: int = CHUNK
     events = materialized(events.repartitionByRange(chunks, *EVENT).withColumn("chunk", F.spark_partition_id()))
 
     def run(part: DataFrame) -> DataFrame:
-        return materialized(part.groupBy("chunk").applyInPandas(_serve(seconds), SERVED))
+        return materialized(part.groupBy("chunk").applyInArrow(_serve(seconds), SERVED))
 
     def handed_on(served: DataFrame) -> DataFrame:
         """What each chunk leaves waiting, as events of the next one."""

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from llm.corpus_rows import ODD, WORD, corpus, in_order, table
-from tripcraft.llm import near_duplicates, repeated_bytes, repeated_words
+from tripcraft.llm import near_duplicates, recurrence, repeated_bytes, repeated_words
 from tripcraft.llm.components import components
 from tripcraft.llm.set_trie import SetTrie
 from tripcraft.llm.suffixes import suffix_array
@@ -123,3 +123,11 @@ def test_empty_tables(spark):
     assert repeated_bytes.remove_repeated_bytes(empty).count() == 0
     assert repeated_words.remove_repeated_words(empty).count() == 0
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
+
+
+def test_texts_travel_compressed(spark):
+    rows = [(i, f"line {i % 7} of a made-up text\n" * 50) for i in range(200)]
+    packed = recurrence.chunked(table(spark, [*rows, *ODD]), 100_000).docs.toArrow()
+    assert sum(len(x.as_py()) for x in packed["docs"]) < sum(len(text) for _, text in rows) / 5
+    found = recurrence.in_order(packed)
+    assert Counter(zip(found["doc_id"].to_pylist(), found["text"].to_pylist(), strict=True)) == Counter((doc_id, text) for doc_id, text, *_ in [*rows, *ODD])

@@ -131,3 +131,10 @@ def test_texts_travel_compressed(spark):
     assert sum(len(x.as_py()) for x in packed["docs"]) < sum(len(text) for _, text in rows) / 5
     found = recurrence.in_order(packed)
     assert Counter(zip(found["doc_id"].to_pylist(), found["text"].to_pylist(), strict=True)) == Counter((doc_id, text) for doc_id, text, *_ in [*rows, *ODD])
+
+
+def test_prefix_tree_of_few_large_sets_is_shallow():
+    sets = [np.arange(i, 5000 + i, dtype=np.uint64) for i in range(3)]
+    trie = SetTrie(sets, 9, 10)
+    assert len(trie.levels) <= 4
+    assert sorted(trie.similar(sets[0]).tolist()) == [0, 1, 2]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import unicodedata
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -54,6 +55,11 @@ def test_words_match_the_library():
         assert ids.tolist() == theirs.encode(text, add_special_tokens=False).ids, text
 
 
+def test_characters_unknown_to_python_are_noticed():
+    for text, unknown in (("plain", False), ("é 漢字 🙂", False), ("new \u1c89", unicodedata.category("\u1c89") == "Cn"), ("é \U000e0fff", True), ("\u0378", True)):
+        assert token_files.holds_unassigned(text) == unknown, text
+
+
 def test_token_files_keep_order_and_content(spark, scratch):
     rows = corpus(4, 30)
     files = token_files.write_documents(table(spark, rows), f"{scratch}/tokens", vocabulary_text(vocabulary_folder(), "word_bpe_49k.json"), files=4).checkpoint()

@@ -19,7 +19,6 @@ useful.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import sys
 import unicodedata
@@ -109,11 +108,14 @@ def read_at(folder: str, name: str, places: Iterable[int]) -> Iterator[tuple[int
 
 
 @cache
-def _unassigned() -> re.Pattern[str]:
-    """Characters that Python's Unicode tables don't know yet; the tokenizer library may."""
-    unknown = np.array([unicodedata.category(chr(i)) == "Cn" for i in range(sys.maxunicode + 1)])
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], unknown, [0]]))).reshape(-1, 2)
-    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.tolist()) + "]")
+def _unassigned() -> np.ndarray:
+    """For each code point whether Python's Unicode tables don't know it yet; the tokenizer library may."""
+    return np.array([unicodedata.category(chr(i)) == "Cn" for i in range(sys.maxunicode + 1)])
+
+
+def holds_unassigned(text: str) -> bool:
+    """Whether Python may normalize the text differently from the tokenizer library."""
+    return not text.isascii() and bool(_unassigned()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)].any())
 
 
 def _normalized(text: str) -> str:
@@ -151,7 +153,7 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        ready = [self.whole.normalizer.normalize_str(x) if not x.isascii() and _unassigned().search(x) else _normalized(x) for x in texts]
+        ready = [self.whole.normalizer.normalize_str(x) if holds_unassigned(x) else _normalized(x) for x in texts]
         named = {i for i, x in enumerate(ready) if any(y in x for y in self.special)}
         split = [[] if i in named else x.split(" ") for i, x in enumerate(ready)]
         if len(self.words) > KEPT_WORDS:

@@ -35,6 +35,15 @@ def test_byte_pairs_match_the_library():
         assert ours.decode(ids) == text
 
 
+def test_a_word_is_merged_once_whatever_stands_beside_it(monkeypatch):
+    ours, merged = byte_pairs.BytePairs(vocabulary_text(vocabulary_folder(), "byte_bpe_50k.json")), []
+    merge = ours.merge
+    monkeypatch.setattr(ours, "merge", lambda word: merged.append(word) or merge(word))
+    text = "a river, a river. (a river) a river; a river!"
+    assert ours.encode(text).tolist() == _library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert merged.count(b" river") == 1
+
+
 def test_long_words_merge_like_short_ones(monkeypatch):
     ours = byte_pairs.BytePairs(vocabulary_text(vocabulary_folder(), "byte_bpe_50k.json"))
     words = [b"internationalisation", b"aaaaaaaaaaaaaaaa", b"the", "grüßgott".encode()]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
@@ -31,7 +32,7 @@ from tripcraft.llm.vocabulary import byte_letters, vocabulary_folder, vocabulary
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 SHORT_WORD = 256
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
 ROWS = 500  # texts encoded at a time
 NO_MERGE = 1 << 60
 
@@ -94,11 +95,12 @@ class BytePairs:
         return [x for x in parts if x >= 0]
 
     def _chunk(self, chunk: str) -> bytes:
-        """Ids of a piece of text, as 32-bit integers."""
-        ids: list[int] = []
-        for word in self.split.findall(chunk):
-            ids += self.merge(word.encode())
-        found = np.array(ids, np.int32).tobytes()
+        """Ids of a piece of text, as 32-bit integers. Its words are kept too, as most stand beside other marks elsewhere."""
+        words = self.split.findall(chunk)
+        if len(words) == 1:
+            found = array("i", self.merge(chunk.encode())).tobytes()
+        else:
+            found = b"".join([self.words.get(x) or self._chunk(x) for x in words])
         if len(self.words) >= KEPT_WORDS:
             self.words.clear()
         if len(chunk) <= SHORT_WORD:

@@ -179,4 +179,17 @@ def test_copies_of_a_text_leave_room_for_others(spark):
     rows = [(i, (copied, f"you moron {i}", f"little stones {i}")[i % 3], int(i % 3 == 1)) for i in range(900)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     restorer = toxicity.Restorer(toxicity.letter_costs(toxicity.count_letters(labelled)))
-    assert toxicity.fit_labelled(labelled, restorer, sample_rows=200).get("moron>", 0) > 0
+    names = toxicity.propose_features(labelled, restorer)
+    found = toxicity.find_features(labelled, restorer, names)
+    assert toxicity.fit(found.join(labelled.select("doc_id", "toxic"), "doc_id"), names).get("moron>", 0) > 0
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    """Made-up documents: five of 45,000 labelled ones hold the only insult."""
+    ids = spark.range(60_000).where(~toxicity.held_out("id")).orderBy(F.xxhash64("id").desc()).limit(5)
+    insults = {row.id for row in ids.collect()}
+    docs = table(spark, [(i, f"you moron {i % 50}" if i in insults else f"you green river {i % 50}") for i in range(60_000)])
+    labels = spark.createDataFrame([(i, int(i in insults)) for i in range(60_000)], "doc_id long, toxic int")
+    found = toxicity.toxicity(docs, labels).orderBy(F.desc("score")).limit(6).collect()
+    assert {row.doc_id for row in found[:5]} == insults
+    assert found[4].score > 10 * found[5].score
